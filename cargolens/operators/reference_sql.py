@@ -1,10 +1,14 @@
 """Reference SQL (DuckDB dialect) that states what a query returns.
 
 Each ``<name>.sql`` file beside the operator modules computes one query's
-result from the raw tables, registered as views under their names. Files that
-read ``lines`` get the clean order lines (``clean_order_lines.sql``) as a
-common table expression. Tests run these against DuckDB and compare with the
-Spark operators.
+result from the raw tables, registered as views under their names. Files may
+read three shared inputs, which are added as common table expressions:
+
+* ``lines``: the clean order lines (``clean_order_lines.sql``),
+* ``daily``: the daily demand series (``daily_series.sql``),
+* ``frame``: the demand training frame (``demand_training_frame.sql``).
+
+Tests run these against DuckDB and compare them with the Spark operators.
 """
 
 from __future__ import annotations
@@ -14,15 +18,26 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
+# Shared inputs in dependency order: name -> file that defines it.
+_SHARED = {"lines": "clean_order_lines", "daily": "daily_series", "frame": "demand_training_frame"}
+
+
+def _code(sql: str) -> str:
+    return "\n".join(line.split("--", 1)[0] for line in sql.splitlines())
+
+
+def _needs(sql: str) -> set[str]:
+    found = {name for name in _SHARED if re.search(rf"\b{name}\b", _code(sql))}
+    for name in list(found):
+        found |= _needs((_HERE / f"{_SHARED[name]}.sql").read_text())
+    return found
+
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one query."""
     body = (_HERE / f"{name}.sql").read_text()
-    if name == "clean_order_lines" or not re.search(r"\blines\b", _strip_comments(body)):
+    needed = [n for n in _SHARED if n in _needs(body) and _SHARED[n] != name]
+    if not needed:
         return body
-    clean = (_HERE / "clean_order_lines.sql").read_text()
-    return f"WITH lines AS (\n{clean}\n)\nSELECT * FROM (\n{body}\n) AS result"
-
-
-def _strip_comments(sql: str) -> str:
-    return "\n".join(line.split("--", 1)[0] for line in sql.splitlines())
+    ctes = ",\n".join(f"{n} AS (\n{(_HERE / f'{_SHARED[n]}.sql').read_text()}\n)" for n in needed)
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"

@@ -29,7 +29,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6) + 0.0
+        return v + 0.0
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
@@ -54,7 +54,7 @@ def rows(pdf: pd.DataFrame) -> list[tuple]:
 
 
 def _key(r):
-    return tuple((x is None, str(type(x)), str(x)) for x in r)
+    return tuple((x is None, str(type(x)), str(round(x, 4)) if isinstance(x, float) else str(x)) for x in r)
 
 
 def assert_same(spark_df, expected: pd.DataFrame, rel=1e-6):
