@@ -2,11 +2,13 @@
 
 Each ``<name>.sql`` file beside the operator modules computes one query's
 result from the raw tables, registered as views under their names. Files may
-read three shared inputs, which are added as common table expressions:
+read these shared inputs, which are added as common table expressions:
 
 * ``lines``: the clean order lines (``clean_order_lines.sql``),
 * ``daily``: the daily demand series (``daily_series.sql``),
-* ``frame``: the demand training frame (``demand_training_frame.sql``).
+* ``frame``: the demand training frame (``demand_training_frame.sql``),
+* ``plan``: the inventory plan (``inventory_plan.sql``),
+* ``scorecard``: the supplier scorecard (``supplier_scorecard.sql``).
 
 Tests run these against DuckDB and compare them with the Spark operators.
 """
@@ -19,7 +21,13 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 # Shared inputs in dependency order: name -> file that defines it.
-_SHARED = {"lines": "clean_order_lines", "daily": "daily_series", "frame": "demand_training_frame"}
+_SHARED = {
+    "lines": "clean_order_lines",
+    "daily": "daily_series",
+    "frame": "demand_training_frame",
+    "plan": "inventory_plan",
+    "scorecard": "supplier_scorecard",
+}
 
 
 def _code(sql: str) -> str:
