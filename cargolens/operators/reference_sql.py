@@ -43,7 +43,11 @@ def _needs(sql: str) -> set[str]:
 
 def reference_sql(name: str) -> str:
     """The full DuckDB statement for one query."""
-    body = (_HERE / f"{name}.sql").read_text()
+    return compose((_HERE / f"{name}.sql").read_text(), name)
+
+
+def compose(body: str, name: str | None = None) -> str:
+    """Prefix a statement with the shared inputs it reads."""
     needed = [n for n in _SHARED if n in _needs(body) and _SHARED[n] != name]
     if not needed:
         return body
