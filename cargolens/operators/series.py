@@ -159,7 +159,14 @@ def demand_training_frame(daily: DataFrame) -> DataFrame:
     cols = {**_lag_columns(), **_rolling_columns(), **calendar_columns(d), **cyclical_columns(d)}
     wide = daily.select("series", "order_date", "demand", *SAME_DAY_FEATURES, *[c.alias(n) for n, c in cols.items()])
     typed = wide.select("series", "order_date", "demand", *[F.col(c).cast("double").alias(c) for c in DEMAND_FEATURES])
-    return typed.na.drop(subset=["demand", *DEMAND_FEATURES])
+    # Only three features can be null: the longest lag (null for each series'
+    # first 28 rows, and then so are the shorter lags) and the two means of
+    # possibly missing values. The demand label, sums, counts, rolling
+    # statistics and calendar values never are. Testing just these three keeps
+    # the optimizer's constraint propagation small; a filter over all thirty
+    # aliased window columns makes it grow out of memory.
+    complete = F.col("demand_lag_28").isNotNull() & F.col("avg_price").isNotNull() & F.col("avg_discount").isNotNull()
+    return typed.where(complete)
 
 
 def chronological_split(frame: DataFrame, test_fraction: float = 0.2) -> DataFrame:
