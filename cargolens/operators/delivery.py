@@ -47,11 +47,14 @@ RANGE_BITS = 12
 
 
 def label_encode(lines: DataFrame) -> DataFrame:
-    """(column, value, code): each column's distinct values sorted by code point, coded 0, 1, ..."""
-    parts = [lines.select(F.lit(c).alias("column"), F.col(c).alias("value")).distinct() for c in CATEGORICAL]
-    values = parts[0]
-    for p in parts[1:]:
-        values = values.unionByName(p)
+    """(column, value, code): each column's distinct values sorted by code point, coded 0, 1, ...
+
+    One scan: every line contributes a (column, value) pair per categorical
+    column, and the distinct pairs are found with one map-side-combined
+    aggregation.
+    """
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("value")) for c in CATEGORICAL]))
+    values = lines.select(pairs.alias("p")).select("p.column", "p.value").distinct()
     # One window partition per column, each as large as that column's vocabulary.
     code = F.row_number().over(Window.partitionBy("column").orderBy(F.col("value").asc_nulls_first())) - 1
     return values.withColumn("code", code.cast("int"))
@@ -86,9 +89,13 @@ def delivery_features(lines: DataFrame, codes: DataFrame | None = None) -> DataF
     return feats.na.fill(0.0, subset=DELIVERY_FEATURES)
 
 
-def _class_quotas(features: DataFrame, test_fraction: float) -> DataFrame:
-    """Test rows per class: floor or ceiling of t * n_c / n, summing to t = ceil(f * n)."""
-    per_class = features.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
+def _class_quotas(per_class: DataFrame, test_fraction: float) -> DataFrame:
+    """Test rows per class: floor or ceiling of t * n_c / n, summing to t = ceil(f * n).
+
+    ``per_class`` has one row per label with its row count ``n_c``. Classes
+    with the largest remainders take the leftover rows (ties: larger class,
+    then lower label).
+    """
     everything = Window.partitionBy()
     n = F.sum("n_c").over(everything)
     frac = F.lit(Decimal(str(test_fraction)))
@@ -109,7 +116,7 @@ def assign_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: flo
     per_range = hashed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_k"))
     before = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select("label", "_b", F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_off"))
-    quotas = _class_quotas(features, test_fraction)
+    quotas = _class_quotas(per_range.groupBy("label").agg(F.sum("_k").alias("n_c")), test_fraction)
     # Both small sides are bounded: classes x hash ranges, and one row per class.
     within = Window.partitionBy("label", "_b").orderBy("_h", *features.columns)
     ranked = (
@@ -135,6 +142,29 @@ def class_weight(split_rows: DataFrame) -> DataFrame:
     ).withColumn("pos_weight", F.col("negatives") / F.greatest(F.col("positives"), F.lit(1)).cast("double"))
 
 
+# Rows per training partition below which more partitions only add task overhead.
+ROWS_PER_TRAINING_PARTITION = 4000
+
+
+def balanced_for_training(df: DataFrame) -> DataFrame:
+    """Materialise training rows in evenly filled partitions.
+
+    Boosting makes several passes over the rows per tree, and each pass waits
+    for its slowest task; rows that arrive from joins and windows can sit in a
+    few partitions. A round-robin repartition (one shuffle) to as many
+    partitions as the rows justify, at most the cluster's parallelism, keeps
+    every pass short. The caller unpersists the result.
+    """
+    staged = df.persist()
+    rows = staged.count()
+    spark = df.sparkSession
+    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    balanced = staged.repartition(parts).persist()
+    balanced.count()
+    staged.unpersist()
+    return balanced
+
+
 def _classifier(params: dict | None) -> Pipeline:
     settings = {**GBT_PARAMS, **(params or {})}
     return Pipeline(
@@ -154,9 +184,9 @@ def train_delivery_model(split_features: DataFrame, params: dict | None = None)
         .withColumn("weight", F.when(F.col("label") == 1, F.col("pos_weight")).otherwise(F.lit(1.0)))
         .withColumn("label", F.col("label").cast("double"))
     )
-    # Boosting makes many passes over the rows: keep them materialised for the
-    # fit instead of recomputing cleaning, coding and the split on each pass.
-    train = train.persist()
+    # Boosting makes many passes over the rows: keep them materialised and
+    # evenly partitioned instead of recomputing cleaning, coding and the split.
+    train = balanced_for_training(train)
     try:
         return _classifier(params).fit(train)
     finally:

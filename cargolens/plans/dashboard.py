@@ -23,8 +23,9 @@ def ingest_order_feed(spark: SparkSession, tables_dir: str, out_path: str | None
     """Clean the raw feed and write the clean lines as a Parquet table; return the table.
 
     Without ``out_path`` the table goes to a fresh folder under the session's
-    shared folder. Later jobs can read the written table instead of the raw
-    feed, so cleaning runs once.
+    shared folder. Written as ``order_lines.parquet`` in a tables folder, it is
+    what the other jobs read instead of the raw feed, so cleaning runs once
+    and filters reach the scan.
     """
     target = out_path or scratch_path(spark, "order_lines")
     clean_order_lines(raw_feed(spark, tables_dir)).write.mode("overwrite").parquet(target)

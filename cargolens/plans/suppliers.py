@@ -34,3 +34,7 @@ def supplier_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def supplier_lookup(spark: SparkSession, tables_dir: str, pattern: str = "trail") -> DataFrame:
     return suppliers.supplier_lookup(suppliers.supplier_scorecard(clean_lines(spark, tables_dir)), pattern)
+
+
+def supplier_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suppliers.supplier_leaderboard(suppliers.supplier_scorecard(clean_lines(spark, tables_dir)))

@@ -16,8 +16,26 @@ def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_order_feed(spark, table_path(tables_dir, "order_feed"))
 
 
+CLEAN_TABLE = "order_lines"
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean order lines of the folder's order feed (a lazy plan)."""
+    """The clean order lines of a tables folder.
+
+    If the folder holds an ingested clean table (``order_lines.parquet``,
+    written by :func:`cargolens.plans.dashboard.ingest_order_feed`), it is read
+    directly: it is typed, so date ranges and IN-lists are pushed down to the
+    Parquet scan. Otherwise the raw feed is cleaned on the fly.
+    """
+    clean = table_path(tables_dir, CLEAN_TABLE)
+    if _exists(spark, clean):
+        return spark.read.parquet(clean)
     return clean_order_lines(raw_feed(spark, tables_dir))
 
 
