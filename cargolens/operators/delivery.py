@@ -42,8 +42,10 @@ GBT_PARAMS = {"maxIter": 200, "maxDepth": 6, "stepSize": 0.05, "subsamplingRate"
 
 SPLIT_SEED = 42
 TEST_FRACTION = 0.2
-# Hash ranges for the running count inside each class (top bits of a 64-bit hash).
-RANGE_BITS = 12
+# Hash ranges for the running count inside each class: the top 20 bits of a
+# 64-bit hash give about a million ranges, so even 10^12 rows leave about a
+# million rows per window partition, while small inputs just leave most empty.
+RANGE_BITS = 20
 
 
 def label_encode(lines: DataFrame) -> DataFrame:
@@ -117,10 +119,12 @@ def assign_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: flo
     before = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_range.select("label", "_b", F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_off"))
     quotas = _class_quotas(per_range.groupBy("label").agg(F.sum("_k").alias("n_c")), test_fraction)
-    # Both small sides are bounded: classes x hash ranges, and one row per class.
+    # Offsets have one row per non-empty (class, range): adaptive execution
+    # broadcasts them when small and shuffles otherwise. Quotas have one row
+    # per class.
     within = Window.partitionBy("label", "_b").orderBy("_h", *features.columns)
     ranked = (
-        hashed.join(F.broadcast(offsets), ["label", "_b"])
+        hashed.join(offsets, ["label", "_b"])
         .join(F.broadcast(quotas), "label")
         .withColumn("_rank", F.col("_off") + F.row_number().over(within))
     )

@@ -91,3 +91,28 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
         }
     )
     return derived.select(*CLEAN_COLUMNS)
+
+
+# Partition columns of the stored clean table: order year and month, so date
+# filters read only the months they need.
+PARTITION_COLUMNS = ["order_year", "order_month"]
+
+
+def write_clean_lines(lines: DataFrame, path: str) -> None:
+    """Write clean lines as a Parquet table partitioned by order year and month.
+
+    Rows are sorted by order timestamp inside each task's files, so row-group
+    statistics let the scan skip groups outside a date range. No shuffle: each
+    task writes its own files for the months it holds.
+    """
+    (
+        lines.sortWithinPartitions(*PARTITION_COLUMNS, "order_date")
+        .write.mode("overwrite")
+        .partitionBy(*PARTITION_COLUMNS)
+        .parquet(path)
+    )
+
+
+def read_clean_lines(stored: DataFrame) -> DataFrame:
+    """A stored clean table in the clean-line column order and types."""
+    return stored.select(*[F.col(n).cast(k).alias(n) for n, k in CLEAN_SCHEMA])

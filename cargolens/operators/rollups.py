@@ -258,3 +258,28 @@ def historical_delivery_risk(
         .withColumn("risk_level", level)
         .withColumn("recommendation", advice[F.col("risk_level")])
     )
+
+
+# A lane's late rate must move by more than this fraction between months to count as a trend.
+TREND_THRESHOLD = 0.05
+
+
+def late_risk_by_lane(lines: DataFrame, threshold: float = TREND_THRESHOLD) -> DataFrame:
+    """Late rate, mean delay and lines per (region, shipping mode, month), with a trend flag.
+
+    trend compares a lane's late rate with its previous month that has lines:
+    ``worse`` above it by more than ``threshold``, ``better`` below by more,
+    else ``steady``; null for a lane's first month. The window runs over a
+    lane's months only.
+    """
+    month = F.trunc(F.to_date("order_date"), "month").alias("month")
+    lanes = lines.groupBy("region", "shipping_mode", month).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.avg("late_delivery").alias("late_rate"),
+        F.avg("delivery_delay_days").alias("avg_delay_days"),
+    )
+    prev = F.lag("late_rate").over(Window.partitionBy("region", "shipping_mode").orderBy("month"))
+    staged = lanes.withColumn("prev_late_rate", prev)
+    diff = F.col("late_rate") - F.col("prev_late_rate")
+    trend = F.when(diff > threshold, "worse").when(diff < -threshold, "better").when(diff.isNotNull(), "steady")
+    return staged.withColumn("trend", trend)

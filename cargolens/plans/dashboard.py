@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cargolens.operators import filters, rollups
 from cargolens.plans.tables import clean_lines, raw_feed
-from cargolens.operators.ingest import clean_order_lines
+from cargolens.operators.ingest import clean_order_lines, read_clean_lines, write_clean_lines
 from cargolens.session import scratch_path
 
 # The standing dashboard views: a half-year window and a product/market slice.
@@ -28,8 +28,8 @@ def ingest_order_feed(spark: SparkSession, tables_dir: str, out_path: str | None
     and filters reach the scan.
     """
     target = out_path or scratch_path(spark, "order_lines")
-    clean_order_lines(raw_feed(spark, tables_dir)).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    write_clean_lines(clean_order_lines(raw_feed(spark, tables_dir)), target)
+    return read_clean_lines(spark.read.parquet(target))
 
 
 def filter_date_range(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -120,3 +120,8 @@ def top_products(spark: SparkSession, tables_dir: str, metric: str = "revenue",
 
 def top_category_share(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     return rollups.top_category_share(clean_lines(spark, tables_dir), k)
+
+
+def late_risk_by_lane(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly late-delivery rate per market region and shipping mode, with its trend."""
+    return rollups.late_risk_by_lane(clean_lines(spark, tables_dir))

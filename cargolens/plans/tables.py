@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.operators.ingest import clean_order_lines
+from cargolens.operators.ingest import clean_order_lines, read_clean_lines
 from cargolens.sources.feed import read_order_feed, read_table
 
 
@@ -35,7 +35,7 @@ def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     clean = table_path(tables_dir, CLEAN_TABLE)
     if _exists(spark, clean):
-        return spark.read.parquet(clean)
+        return read_clean_lines(spark.read.parquet(clean))
     return clean_order_lines(raw_feed(spark, tables_dir))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cargolens.operators import series
-from cargolens.operators.ingest import clean_order_lines
+from cargolens.operators.ingest import PARTITION_COLUMNS, clean_order_lines, read_clean_lines
 from cargolens.plans.tables import table_path
 from cargolens.session import shared_dir
 from cargolens.sources.feed import FEED_SCHEMA
@@ -68,7 +68,12 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start appending clean lines from the feed stream to a Parquet table."""
     clean = clean_order_lines(feed_stream(spark, source, max_files_per_trigger))
-    writer = clean.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    writer = (
+        clean.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .partitionBy(*PARTITION_COLUMNS)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start(out_path)
 
@@ -180,7 +185,7 @@ def stream_ingest_order_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = table_path(tables_dir, "order_feed")
     out, ck = state_paths(spark, "ingest", source)
     start_ingest(spark, source, out, ck).awaitTermination()
-    return spark.read.parquet(out)
+    return read_clean_lines(spark.read.parquet(out))
 
 
 def streaming_kpi_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ ROLLUPS = {
     "on_time_vs_target": rollups.on_time_vs_target,
     "top_products": rollups.top_products,
     "top_category_share": rollups.top_category_share,
+    "late_risk_by_lane": rollups.late_risk_by_lane,
 }
 
 

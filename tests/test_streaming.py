@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from cargolens.operators import rollups, series
-from cargolens.operators.ingest import clean_order_lines
+from cargolens.operators.ingest import clean_order_lines, read_clean_lines
 from cargolens.sources.feed import read_order_feed
 from cargolens.streaming import feed_stream
 from tests.support import assert_same
@@ -35,12 +35,12 @@ def test_ingest_survives_restart(spark, landing):
     out, ck = str(tmp / "out"), str(tmp / "ck")
     _land(src, folder, range(0, 2), 5)
     feed_stream.start_ingest(spark, folder, out, ck, max_files_per_trigger=1).awaitTermination()
-    first = spark.read.parquet(out).count()
+    first = read_clean_lines(spark.read.parquet(out)).count()
     _land(src, folder, range(2, 5), 5)
     feed_stream.start_ingest(spark, folder, out, ck, max_files_per_trigger=2).awaitTermination()
     # A third run with nothing new must not write anything again.
     feed_stream.start_ingest(spark, folder, out, ck).awaitTermination()
-    result = spark.read.parquet(out)
+    result = read_clean_lines(spark.read.parquet(out))
     expected = _batch_lines(spark, src)
     assert 0 < first < result.count()
     assert_same(result, expected.toPandas())
