@@ -18,6 +18,12 @@ MISSING_TOKENS = ["NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "#N/
 # typographic spaces, line and paragraph separators, ideographic space).
 _WS = r"[\t\n\u000B\f\r\u001C-\u001F \u0085\u00A0\u1680\u2000-\u200A\u2028\u2029\u202F\u205F\u3000]"
 EDGE_WHITESPACE = f"^{_WS}+|{_WS}+$"
+# The same characters as a list, for a cheap test of a value's first and last character.
+WHITESPACE_CHARS = (
+    [chr(c) for c in range(0x09, 0x0E)] + [chr(c) for c in range(0x1C, 0x20)]
+    + [" ", "\u0085", "\u00a0", "\u1680"] + [chr(c) for c in range(0x2000, 0x200B)]
+    + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
+)
 
 # Plain decimal or exponent notation; no thousands separators, no words.
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -41,8 +47,13 @@ def present(c: Column) -> Column:
 
 
 def strip_unicode(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    """Remove leading and trailing Unicode white space (``trim`` only removes spaces).
+
+    Most values have none, so the regular expression only runs on values whose
+    first or last character is white space.
+    """
+    padded = F.substring(c, 1, 1).isin(WHITESPACE_CHARS) | F.substring(c, -1, 1).isin(WHITESPACE_CHARS)
+    return F.when(padded, F.regexp_replace(c, EDGE_WHITESPACE, "")).otherwise(c)
 
 
 def clean_dimension(c: Column) -> Column:
@@ -69,24 +80,32 @@ def parse_whole(c: Column, target: str = "int") -> Column:
     return F.coalesce(exact, via_double)
 
 
-def _parts(c: Column, pattern: str, n: int) -> list[Column]:
-    return [F.regexp_extract(c, pattern, i).try_cast("int") for i in range(1, n + 1)]
+def _part(parts: Column, i: int) -> Column:
+    return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+
+def date_parts(c: Column) -> Column:
+    """The numbers of a date field, split at its separators (input to :func:`parse_timestamp`)."""
+    return F.split(c, "[-/ :]")
 
 
-def parse_timestamp(c: Column) -> Column:
+def parse_timestamp(c: Column, parts: Column | None = None) -> Column:
     """Parse the export's date layouts to ``timestamp_ntz``; anything else is null.
 
-    Impossible dates (February 30, month 32, year 0) are null too. No time zone
-    is involved, so the result does not depend on the session setting.
+    Impossible dates (February 30, month 32, year 0) are null too. The layout
+    is told by one character test and checked with one regular expression.
+    Pass ``parts`` (:func:`date_parts` of the field, computed in an earlier
+    projection) so the split runs once per value. No time zone is involved, so
+    the result does not depend on the session setting.
     """
-    mo, d, y, h, mi = _parts(c, US_DATETIME, 5)
-    us = F.try_make_timestamp_ntz(y, mo, d, h, mi, F.lit(0))
-    y2, mo2, d2, h2, mi2, s2 = _parts(c, ISO_DATETIME, 6)
-    iso = F.try_make_timestamp_ntz(y2, mo2, d2, h2, mi2, s2)
-    y3, mo3, d3 = _parts(c, ISO_DATE, 3)
-    day = F.try_make_timestamp_ntz(y3, mo3, d3, F.lit(0), F.lit(0), F.lit(0))
+    parts = date_parts(c) if parts is None else parts
+    p = [_part(parts, i) for i in range(1, 7)]
+    zero = F.lit(0)
+    us = F.try_make_timestamp_ntz(p[2], p[0], p[1], p[3], p[4], zero)
+    iso = F.try_make_timestamp_ntz(p[0], p[1], p[2], p[3], p[4], p[5])
+    day = F.try_make_timestamp_ntz(p[0], p[1], p[2], zero, zero, zero)
     return (
-        F.when(c.rlike(US_DATETIME), us)
-        .when(c.rlike(ISO_DATETIME), iso)
-        .when(c.rlike(ISO_DATE), day)
+        F.when(F.contains(c, F.lit("/")), F.when(c.rlike(US_DATETIME), us))
+        .when(F.length(c) == 19, F.when(c.rlike(ISO_DATETIME), iso))
+        .when(F.length(c) == 10, F.when(c.rlike(ISO_DATE), day))
     )

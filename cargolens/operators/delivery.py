@@ -62,11 +62,23 @@ def label_encode(lines: DataFrame) -> DataFrame:
     return values.withColumn("code", code.cast("int"))
 
 
+# Code tables up to this many rows are broadcast to the rows being coded.
+MAX_BROADCAST_CODES = 1_000_000
+
+
 def apply_codes(df: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add ``<column>_code`` for each categorical column: unseen values -1, missing 0."""
+    """Add ``<column>_code`` for each categorical column: unseen values -1, missing 0.
+
+    The code table is materialised once (a reliable checkpoint; it has one row
+    per distinct value) and its size checked: below the bound it is broadcast,
+    so the coded rows are never shuffled; above it, ordinary joins are used.
+    """
+    codes = codes.checkpoint(eager=True)
+    small = codes.count() <= MAX_BROADCAST_CODES
     out = df
     for c in CATEGORICAL:
         table = codes.where(F.col("column") == c).select(F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_c_{c}"))
+        table = F.broadcast(table) if small else table
         out = out.join(table, out[c].eqNullSafe(F.col(f"_v_{c}")), "left")
         coded = F.when(F.col(c).isNull(), F.lit(MISSING_CODE)).otherwise(F.coalesce(F.col(f"_c_{c}"), F.lit(UNSEEN_CODE)))
         out = out.withColumn(f"{c}_code", coded).drop(f"_v_{c}", f"_c_{c}")
@@ -111,25 +123,62 @@ def _class_quotas(per_class: DataFrame, test_fraction: float) -> DataFrame:
     return staged.select("label", (F.col("_base") + F.when(order <= short, 1).otherwise(0)).alias("quota"))
 
 
-def assign_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
-    """Add ``split`` (train/test): a seeded, stratified 80/20 split that keeps class shares."""
+def _hashed(features: DataFrame, seed: int) -> DataFrame:
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in features.columns])
-    hashed = features.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - RANGE_BITS))
-    per_range = hashed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_k"))
-    before = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_range.select("label", "_b", F.coalesce(F.sum("_k").over(before), F.lit(0)).alias("_off"))
+    return features.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - RANGE_BITS))
+
+
+def _cut_ranges(per_range: DataFrame, test_fraction: float) -> DataFrame:
+    """Per class: the hash range holding its last test row, and how many test rows it holds.
+
+    Columns: label, _cut (range id; null when the class has no test rows),
+    _need (test rows inside the cut range).
+    """
     quotas = _class_quotas(per_range.groupBy("label").agg(F.sum("_k").alias("n_c")), test_fraction)
-    # Offsets have one row per non-empty (class, range): adaptive execution
-    # broadcasts them when small and shuffles otherwise. Quotas have one row
-    # per class.
-    within = Window.partitionBy("label", "_b").orderBy("_h", *features.columns)
-    ranked = (
-        hashed.join(offsets, ["label", "_b"])
-        .join(F.broadcast(quotas), "label")
-        .withColumn("_rank", F.col("_off") + F.row_number().over(within))
+    upto = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
+    cum = per_range.withColumn("_cum", F.sum("_k").over(upto)).join(F.broadcast(quotas), "label")
+    first_reaching = cum.where((F.col("quota") > 0) & (F.col("_cum") >= F.col("quota"))).groupBy("label").agg(
+        F.min_by(F.struct("_b", (F.col("quota") - (F.col("_cum") - F.col("_k"))).alias("_need")), "_b").alias("_c")
+    )
+    return quotas.join(first_reaching, "label", "left").select(
+        "label", F.col("_c._b").alias("_cut"), F.coalesce(F.col("_c._need"), F.lit(0)).alias("_need")
+    )
+
+
+def assign_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
+    """Add ``split`` (train/test): a seeded, stratified 80/20 split that keeps class shares.
+
+    Within each class, rows are ordered by a seeded 64-bit hash of all their
+    values (identical rows tie, and it does not matter which of them goes
+    where); the first ``quota`` rows are test. The hash's top bits cut the
+    order into about a million ranges. Counting rows per range (one map-side
+    combined aggregate) finds, per class, the one range where the test rows
+    end. Rows in earlier ranges are test and rows in later ranges train, by a
+    comparison against a one-row-per-class table; only the rows of the cut
+    range are ranked with a window. No shuffle of all rows is needed.
+    """
+    hashed = _hashed(features, seed)
+    per_range = hashed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_k"))
+    cuts = _cut_ranges(per_range, test_fraction)
+    # ``cuts`` has one row per class.
+    marked = hashed.join(F.broadcast(cuts), "label")
+    cut = F.col("_cut")
+    outside = marked.where(cut.isNull() | (F.col("_b") != cut)).withColumn(
+        "split", F.when(cut.isNotNull() & (F.col("_b") < cut), "test").otherwise("train")
     )
-    split = F.when(F.col("_rank") <= F.col("quota"), "test").otherwise("train")
-    return ranked.withColumn("split", split).drop("_h", "_b", "_off", "quota", "_rank")
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("_h", *features.columns))
+    inside = marked.where(F.col("_b") == cut).withColumn(
+        "split", F.when(rank <= F.col("_need"), "test").otherwise("train")
+    )
+    cols = [*features.columns, "split"]
+    return outside.select(*cols).unionByName(inside.select(*cols))
+
+
+def split_class_counts(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
+    """Per class: rows (n_c) and test rows (quota) of :func:`assign_split`, from counts alone."""
+    per_range = _hashed(features, seed).groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_k"))
+    counts = per_range.groupBy("label").agg(F.sum("_k").alias("n_c"))
+    return counts.join(_class_quotas(counts, test_fraction), "label")
 
 
 def stratified_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
@@ -137,13 +186,28 @@ def stratified_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction:
     return assign_split(features, seed, test_fraction).select("order_item_id", "label", "split")
 
 
+def _weight(negatives: Column, positives: Column) -> Column:
+    return negatives.cast("double") / F.greatest(positives, F.lit(1)).cast("double")
+
+
 def class_weight(split_rows: DataFrame) -> DataFrame:
     """Training class counts and the late-class weight negatives / max(positives, 1)."""
     train = split_rows.where(F.col("split") == "train")
-    return train.agg(
+    counts = train.agg(
         F.count_if(F.col("label") == 0).alias("negatives"),
         F.count_if(F.col("label") == 1).alias("positives"),
-    ).withColumn("pos_weight", F.col("negatives") / F.greatest(F.col("positives"), F.lit(1)).cast("double"))
+    )
+    return counts.withColumn("pos_weight", _weight(F.col("negatives"), F.col("positives")))
+
+
+def class_weight_from_counts(class_counts: DataFrame) -> DataFrame:
+    """The same row as :func:`class_weight`, from :func:`split_class_counts` (no row-level split)."""
+    train = F.col("n_c") - F.col("quota")
+    counts = class_counts.agg(
+        F.coalesce(F.sum(F.when(F.col("label") == 0, train)), F.lit(0)).cast("bigint").alias("negatives"),
+        F.coalesce(F.sum(F.when(F.col("label") == 1, train)), F.lit(0)).cast("bigint").alias("positives"),
+    )
+    return counts.withColumn("pos_weight", _weight(F.col("negatives"), F.col("positives")))
 
 
 # Rows per training partition below which more partitions only add task overhead.

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from cargolens.functions.cleaning import (
     clean_dimension,
+    date_parts,
     parse_double,
     parse_timestamp,
     parse_whole,
@@ -63,7 +64,7 @@ def _typed(name: str, kind: str):
     if name in DIMENSIONS:
         return clean_dimension(c)
     if kind == "timestamp_ntz":
-        return parse_timestamp(c)
+        return parse_timestamp(c, F.col(f"_{name}_parts"))
     if kind == "double":
         return parse_double(c)
     if kind in ("int", "bigint"):
@@ -77,7 +78,9 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     The whole job is one narrow projection and filter: no shuffle, and the
     scan reads only what later operators select.
     """
-    typed = raw.select(
+    dates = [n for n, k in CLEAN_SCHEMA if k == "timestamp_ntz"]
+    split = raw.withColumns({f"_{n}_parts": date_parts(F.col(n)) for n in dates})
+    typed = split.select(
         *[_typed(n, k).alias(n) for n, k in CLEAN_SCHEMA if n not in _DERIVED]
     ).where(F.col("order_date").isNotNull() & F.col("revenue").isNotNull())
     d = F.col("order_date")

@@ -64,3 +64,23 @@ def test_features_fill_after_products(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.unit_price, r.price_x_quantity, r.discount_x_price, r.scheduled_x_quantity, r.label) == (0.0, 0.0, 0.0, 6.0, 1)
+
+
+def test_class_weight_from_counts_matches_split(features):
+    split = delivery.stratified_split(features)
+    a = delivery.class_weight(split).collect()[0]
+    b = delivery.class_weight_from_counts(delivery.split_class_counts(features)).collect()[0]
+    assert tuple(a) == tuple(b)
+
+
+def test_split_matches_full_ranking(features):
+    # The range-cut assignment equals ranking every row of a class by hash.
+    from pyspark.sql import Window
+
+    hashed = delivery._hashed(features, delivery.SPLIT_SEED)
+    quotas = {r.label: r.quota for r in delivery.split_class_counts(features).collect()}
+    rank = F.row_number().over(Window.partitionBy("label").orderBy("_h", *features.columns))
+    ranked = hashed.withColumn("_r", rank).collect()
+    expected = sorted((r.order_item_id, r.label, "test" if r._r <= quotas[r.label] else "train") for r in ranked)
+    got = sorted(tuple(r) for r in delivery.stratified_split(features).collect())
+    assert got == expected
