@@ -157,7 +157,10 @@ def assign_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: flo
     comparison against a one-row-per-class table; only the rows of the cut
     range are ranked with a window. No shuffle of all rows is needed.
     """
-    hashed = _hashed(features, seed)
+    # Three passes read the hashed rows (range counts, the bulk, the cut
+    # range): materialise them once in the shared folder instead of deriving
+    # the features three times.
+    hashed = _hashed(features, seed).checkpoint(eager=True)
     per_range = hashed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_k"))
     cuts = _cut_ranges(per_range, test_fraction)
     # ``cuts`` has one row per class.

@@ -97,4 +97,5 @@ def demand_forecast(
     scores are :func:`demand_model_evaluation`.
     """
     model, frame, _ = demand_model(spark, tables_dir, category, params)
-    return forecast.recursive_forecast(series.forecast_seed(frame, horizon), model)
+    prepare, predictor = forecast.split_static_stages(model)
+    return forecast.recursive_forecast(series.forecast_seed(frame, horizon), predictor, prepare=prepare)

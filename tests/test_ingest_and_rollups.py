@@ -45,3 +45,40 @@ def test_clean_matches_reference(dataset):
 def test_rollup_matches_reference(dataset, name):
     folder, lines = dataset
     assert_same(ROLLUPS[name](lines), duck(folder, reference_sql(name)))
+
+
+def test_kpis_of_empty_slice(dataset):
+    _, lines = dataset
+    from cargolens.operators import filters
+
+    empty = filters.filter_date_range(lines, "1990-01-01", "1990-12-31")
+    row = rollups.kpi_metrics(empty).collect()[0]
+    assert (row.total_orders, row.total_revenue, row.total_profit) == (0, 0.0, 0.0)
+    assert (row.cancellation_rate, row.fraud_rate) == (0.0, 0.0)
+    assert row.avg_order_value is None and row.on_time_rate is None and row.avg_discount is None
+    assert rollups.slice_summary(empty).count() == 0
+    assert rollups.requested_metric(empty, "revenue").count() == 0
+    assert rollups.requested_metric(lines, "no_such_metric").count() == 0
+
+
+def test_date_bound_is_midnight(spark):
+    import datetime as dt
+
+    from cargolens.operators import filters
+
+    rows = [(dt.datetime(2023, 6, 30, 0, 0),), (dt.datetime(2023, 6, 30, 9, 5),), (dt.datetime(2023, 1, 1, 0, 0),)]
+    df = spark.createDataFrame(rows, "order_date timestamp_ntz")
+    kept = sorted(r.order_date for r in filters.filter_date_range(df, "2023-01-01", "2023-06-30").collect())
+    assert kept == [dt.datetime(2023, 1, 1), dt.datetime(2023, 6, 30)]
+    assert filters.filter_date_range(df, "2023-01-01", None).count() == 3
+
+
+def test_fallback_skips_empty_steps(spark):
+    # Made-up lines: the region step would empty the rows, so it is skipped.
+    rows = [("Kayaks", "Westvale", "Same Day"), ("Kayaks", "Westvale", "Two Day"), ("Tents", "Midlands", "Same Day")]
+    df = spark.createDataFrame(rows, "product_category string, region string, shipping_mode string")
+    from cargolens.operators import filters
+
+    got = sorted(tuple(r) for r in filters.filter_with_fallback(df, "kayak", "nowhere", "same").collect())
+    assert got == [("Kayaks", "Westvale", "Same Day")]
+    assert filters.filter_with_fallback(df, "nothing", "nothing", "nothing").count() == 3
