@@ -9,4 +9,4 @@ questions. Every operator is a DataFrame-in, DataFrame-out function, so Spark
 plans, partitions and scales the work.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

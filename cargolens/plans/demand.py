@@ -62,7 +62,8 @@ def demand_model(
 ) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """The fitted demand model (stored and reused), with the frame and split it used."""
     frame, split = _frame(spark, tables_dir, category)
-    key = model_key("demand", raw_feed(spark, tables_dir), {"category": category, **GBT_PARAMS, **(params or {})})
+    settings = {"category": category, **GBT_PARAMS, **(params or {}), "features": DEMAND_FEATURES}
+    key = model_key("demand", raw_feed(spark, tables_dir), settings)
     model = fit_or_load(spark, key, lambda: forecast.train_demand_model(frame, split, category, params))
     return model, frame, split
 

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cargolens import __version__
 from cargolens.operators import series
 from cargolens.operators.ingest import PARTITION_COLUMNS, clean_order_lines, read_clean_lines
 from cargolens.plans.tables import table_path
@@ -54,10 +55,11 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
 def state_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """Default (output, checkpoint) folders of a job over a source, under the shared folder.
 
-    They depend only on the job and the source, so running the job again
-    resumes from its saved progress instead of starting over.
+    They depend only on the job, the source and the library version, so
+    running the job again resumes from its saved progress instead of
+    starting over.
     """
-    tag = hashlib.sha1(source.encode()).hexdigest()[:16]
+    tag = hashlib.sha1(f"{__version__}:{source}".encode()).hexdigest()[:16]
     base = f"{shared_dir(spark)}/cargolens/streams/{job}-{tag}"
     return f"{base}/table", f"{base}/checkpoint"
 
