@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from statistics import NormalDist
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,16 +18,6 @@ def round_half_even(c: Column, digits: int = 0) -> Column:
     return F.rint(c * F.lit(scale)) / F.lit(scale)
 
 
-def normal_quantile(p: float) -> float:
-    """Inverse standard normal CDF of a service level, computed once on the driver."""
-    return NormalDist().inv_cdf(p)
-
-
 def no_negative_zero(c: Column) -> Column:
     """Turn -0.0 into 0.0 so equal values compare and hash alike."""
     return c + F.lit(0.0)
-
-
-def safe_ratio(num: Column, den: Column) -> Column:
-    """num / den, null when the denominator is zero or null (ANSI-safe)."""
-    return F.try_divide(num, den)

@@ -213,8 +213,11 @@ def class_weight_from_counts(class_counts: DataFrame) -> DataFrame:
     return counts.withColumn("pos_weight", _weight(F.col("negatives"), F.col("positives")))
 
 
-# Rows per training partition below which more partitions only add task overhead.
-ROWS_PER_TRAINING_PARTITION = 4000
+# Training rows per partition: boosting runs several short jobs per tree, so
+# small partitions mostly add task overhead; at least a few partitions keep
+# several cores busy on small inputs.
+ROWS_PER_TRAINING_PARTITION = 40_000
+MIN_TRAINING_PARTITIONS = 4
 
 
 def balanced_for_training(df: DataFrame) -> DataFrame:
@@ -229,7 +232,9 @@ def balanced_for_training(df: DataFrame) -> DataFrame:
     staged = df.persist()
     rows = staged.count()
     spark = df.sparkSession
-    parts = max(1, min(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TRAINING_PARTITION)))
+    cores = spark.sparkContext.defaultParallelism
+    wanted = max(MIN_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
+    parts = max(1, min(cores, wanted))
     balanced = staged.repartition(parts).persist()
     balanced.count()
     staged.unpersist()
