@@ -10,6 +10,7 @@ inferred type from one file to the next.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Canonical field names of the order-line export, in the export's column order.
@@ -65,24 +66,24 @@ def read_order_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def read_order_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1") -> DataFrame:
+def read_order_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
     """The shop system's CSV export (Latin-1, header row), renamed to canonical names.
 
     Every field is read as text. Headers outside :data:`CSV_HEADER_NAMES` keep
     their name; canonical columns the file lacks are added as null so the
-    result always carries the full feed schema.
+    result always carries the full feed schema. Files are split across tasks;
+    set ``multi_line`` only for exports with line breaks inside quoted fields,
+    which makes each file a single task.
     """
     raw = (
         spark.read.option("header", True)
         .option("encoding", encoding)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("inferSchema", False)
         .csv(path)
     )
     renamed = raw.withColumnsRenamed({k: v for k, v in CSV_HEADER_NAMES.items() if k in raw.columns})
-    from pyspark.sql import functions as F
-
     missing = {c: F.lit(None).cast("string") for c in FEED_COLUMNS if c not in renamed.columns}
     return renamed.withColumns(missing) if missing else renamed
 
