@@ -17,6 +17,7 @@ pairs, and pairs near the limit are compared by their full shingle sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -32,40 +33,42 @@ COORDINATES, BANDS = 128, 32
 _LONG = np.uint64(0xD6E8FEB86659FD93)
 
 
-def dart_signature(elements: np.ndarray, weights: np.ndarray | None = None, k: int = COORDINATES) -> np.ndarray:
-    """Entry of each coordinate for a set of hashed elements with whole weights (1 by default)."""
-    if weights is not None:  # region j of an element is an element of its own
-        regions = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
-        elements = mixed(np.repeat(elements, weights) + regions.astype(np.uint64) * _LONG)
-    until = k * (np.log(k) + 3) / len(elements)
-    while True:
-        best = np.full(k, np.inf)
-        entry = np.zeros(k, dtype=np.uint64)
-        stream, time = elements, np.zeros(len(elements))
+def unit_regions(elements: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Hashed elements of whole weights as elements of weight 1: one for each unit region."""
+    region = np.arange(weights.sum()) - np.repeat(np.cumsum(weights) - weights, weights)
+    return mixed(np.repeat(elements, weights) + region.astype(np.uint64) * _LONG)
+
+
+def dart_signatures(elements: np.ndarray, sizes: np.ndarray, k: int = COORDINATES) -> np.ndarray:
+    """Signatures (a row of k entries each) of consecutive non-empty sets of unit-weight elements."""
+    best = np.full((len(sizes), k), np.inf)
+    entries = np.zeros((len(sizes), k), dtype=np.uint64)
+    darts = k * (np.log(k) + 3)
+    owners = np.repeat(np.arange(len(sizes)), sizes)
+    while len(owners):
+        until = darts / sizes
+        stream, time, owner = elements, np.zeros(len(elements)), owners
         while len(stream):
             stream = mixed(stream + _LONG)
             time = time - np.log(((stream >> np.uint64(11)) + np.uint64(1)) * 2.0**-53)
-            inside = time < until
-            stream, time = stream[inside], time[inside]
-            if not len(stream):
-                break
-            at = (mixed(stream) % np.uint64(k)).astype(np.int64)
-            order = np.argsort(-time, kind="stable")  # the earliest is written last
-            order = order[time[order] < best[at[order]]]
-            best[at[order]] = time[order]
-            entry[at[order]] = stream[order]
-        if np.isfinite(best).all():
-            return (entry >> np.uint64(32)).astype(np.uint32)
-        until *= 2
+            inside = time < until[owner]
+            stream, time, owner = stream[inside], time[inside], owner[inside]
+            at = owner * k + (mixed(stream) % np.uint64(k)).astype(np.int64)
+            np.minimum.at(best.reshape(-1), at, time)
+            first = best.reshape(-1)[at] == time
+            entries.reshape(-1)[at[first]] = stream[first]
+        unhit = np.isinf(best).any(axis=1)[owners]
+        elements, owners, darts = elements[unhit], owners[unhit], 2 * darts
+    return (entries >> np.uint64(32)).astype(np.uint32)
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         signatures, sets = [], []
-        for words in text_words(batch["text"]):
-            elements = shingles(words)
-            signatures.append(dart_signature(elements).tobytes())
-            sets.append((elements >> np.uint64(32)).astype("<u4").tobytes())
+        for group in batched(map(shingles, text_words(batch["text"])), 256):
+            rows = dart_signatures(np.concatenate(group), np.array([len(elements) for elements in group]))
+            signatures.extend(row.tobytes() for row in rows)
+            sets.extend((elements >> np.uint64(32)).astype("<u4").tobytes() for elements in group)
         yield pa.RecordBatch.from_arrays(
             [batch["node"], batch["document"], pa.array(signatures, pa.binary()), pa.array(sets, pa.binary())],
             names=["node", "document", "signature", "shingles"],
