@@ -11,7 +11,7 @@ from cargolens.llm.utf8 import flat_bytes
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_CHUNK = 1 << 21
+_CHUNK = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
