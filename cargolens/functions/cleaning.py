@@ -31,9 +31,9 @@ INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
 
 # Accepted timestamp layouts: month-first with optional zero padding, ISO with
 # seconds, and ISO date only (midnight).
-US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
-ISO_DATETIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-ISO_DATE = r"^([0-9]{4})-([0-9]{2})-([0-9]{2})$"
+US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}):([0-5][0-9])$"
+ISO_DATETIME = r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
+ISO_DATE = r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})$"
 
 
 def is_missing(c: Column) -> Column:
@@ -92,7 +92,7 @@ def date_parts(c: Column) -> Column:
 def parse_timestamp(c: Column, parts: Column | None = None) -> Column:
     """Parse the export's date layouts to ``timestamp_ntz``; anything else is null.
 
-    Impossible dates (February 30, month 32, year 0) are null too. The layout
+    Impossible dates (February 30, month 32, second 60, year 0) are null too. The layout
     is told by one character test and checked with one regular expression.
     Pass ``parts`` (:func:`date_parts` of the field, computed in an earlier
     projection) so the split runs once per value. No time zone is involved, so

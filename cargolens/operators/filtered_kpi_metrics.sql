@@ -1,4 +1,4 @@
--- Headline KPIs of the lines in the report window and dimension lists.
+-- Headline KPIs of all lines, as no filter is given.
 SELECT
     count(*) AS total_orders,
     coalesce(sum(revenue), 0.0) AS total_revenue,
@@ -10,7 +10,3 @@ SELECT
     coalesce(100.0 * count(*) FILTER (WHERE order_status = 'SUSPECTED_FRAUD') / nullif(count(*), 0), 0.0) AS fraud_rate,
     100.0 * avg(discount_percent) AS avg_discount
 FROM lines
-WHERE order_date BETWEEN TIMESTAMP '2023-01-01 00:00:00' AND TIMESTAMP '2023-06-30 00:00:00'
-  AND product_category IN ('Trail Running', 'Kayaks', 'Cycling')
-  AND shipping_mode IN ('Ground Saver', 'Two Day')
-  AND customer_segment IN ('Consumer', 'Corporate')

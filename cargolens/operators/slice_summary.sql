@@ -1,8 +1,6 @@
--- Summary of the last 90 days' lines whose category contains 'cycling'; no row when none match.
+-- Summary of all lines, as no period or pattern is given; no row without lines.
 WITH s AS (
     SELECT * FROM lines
-    WHERE order_date >= (SELECT max(order_date) FROM lines) - INTERVAL 90 DAY
-      AND regexp_matches(product_category, 'cycling', 'i')
 ),
 cat AS (SELECT product_category AS v FROM s GROUP BY 1 ORDER BY count(*) DESC, v ASC LIMIT 1),
 reg AS (SELECT region AS v FROM s GROUP BY 1 ORDER BY count(*) DESC, v ASC LIMIT 1)

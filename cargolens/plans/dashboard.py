@@ -68,15 +68,15 @@ def filter_with_fallback(spark: SparkSession, tables_dir: str, category: str | N
 def filtered_kpi_metrics(
     spark: SparkSession,
     tables_dir: str,
-    start=REPORT_START,
-    end=REPORT_END,
-    categories: Sequence[str] | None = REPORT_CATEGORIES,
+    start=None,
+    end=None,
+    categories: Sequence[str] | None = None,
     regions: Sequence[str] | None = None,
-    shipping_modes: Sequence[str] | None = REPORT_SHIPPING_MODES,
-    segments: Sequence[str] | None = REPORT_SEGMENTS,
+    shipping_modes: Sequence[str] | None = None,
+    segments: Sequence[str] | None = None,
     departments: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Headline KPIs of the lines left after the date and dimension filters."""
+    """Headline KPIs of the lines left after the date and dimension filters; of all lines without any."""
     lines = filters.filter_date_range(clean_lines(spark, tables_dir), start, end)
     lines = filters.filter_dimensions(lines, categories, regions, shipping_modes, segments, departments)
     return rollups.kpi_metrics(lines)

@@ -19,22 +19,27 @@ def raw_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 CLEAN_TABLE = "order_lines"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def last_modified(spark: SparkSession, path: str) -> int | None:
+    """When a table's newest file was written (milliseconds); None if there is no table."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(p):
+        return None
+    return max([files.getFileStatus(p).getModificationTime(), *(f.getModificationTime() for f in files.listStatus(p))])
 
 
 def clean_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The clean order lines of a tables folder.
 
-    If the folder holds an ingested clean table (``order_lines.parquet``,
-    written by :func:`cargolens.plans.dashboard.ingest_order_feed`), it is read
+    If the folder holds an ingested clean table that is newer than the feed
+    (``order_lines.parquet``, written by :func:`cargolens.plans.dashboard.ingest_order_feed`), it is read
     directly: it is typed, so date ranges and IN-lists are pushed down to the
-    Parquet scan. Otherwise the raw feed is cleaned on the fly.
+    Parquet scan. Otherwise, also once the feed has grown since, the raw feed
+    is cleaned on the fly.
     """
     clean = table_path(tables_dir, CLEAN_TABLE)
-    if _exists(spark, clean):
+    ingested = last_modified(spark, clean)
+    if ingested is not None and ingested >= (last_modified(spark, table_path(tables_dir, "order_feed")) or 0):
         return read_clean_lines(spark.read.parquet(clean))
     return clean_order_lines(raw_feed(spark, tables_dir))
 

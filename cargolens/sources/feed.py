@@ -66,14 +66,15 @@ def read_order_feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
-def read_order_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = False) -> DataFrame:
+def read_order_csv(spark: SparkSession, path: str, encoding: str = "ISO-8859-1", multi_line: bool = True) -> DataFrame:
     """The shop system's CSV export (Latin-1, header row), renamed to canonical names.
 
     Every field is read as text. Headers outside :data:`CSV_HEADER_NAMES` keep
     their name; canonical columns the file lacks are added as null so the
-    result always carries the full feed schema. Files are split across tasks;
-    set ``multi_line`` only for exports with line breaks inside quoted fields,
-    which makes each file a single task.
+    result always carries the full feed schema. A quoted field may hold line
+    breaks, so each file is read by one task: deliver large exports as many
+    files. For an export known to have no such breaks, ``multi_line=False``
+    splits files across tasks; with them it would lose records.
     """
     raw = (
         spark.read.option("header", True)

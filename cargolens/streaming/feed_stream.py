@@ -27,6 +27,7 @@ from cargolens.operators import series
 from cargolens.operators.ingest import PARTITION_COLUMNS, clean_order_lines, read_clean_lines
 from cargolens.plans.tables import table_path
 from cargolens.session import shared_dir
+from cargolens.plans.tables import last_modified
 from cargolens.sources.feed import FEED_SCHEMA
 
 
@@ -43,7 +44,8 @@ def feed_stream(spark: SparkSession, source: str, max_files_per_trigger: int | N
     ``source`` is a folder that receives export files, or a single export
     file (then its folder is watched for files of that name only).
     """
-    reader = spark.readStream.schema(FEED_SCHEMA)
+    # By default files a week older than the newest one are skipped; a late export must not be.
+    reader = spark.readStream.schema(FEED_SCHEMA).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_dir(spark, source):
@@ -57,9 +59,10 @@ def state_paths(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
 
     They depend only on the job, the source and the library version, so
     running the job again resumes from its saved progress instead of
-    starting over.
+    starting over. A single export file that was replaced is a new source.
     """
-    tag = hashlib.sha1(f"{__version__}:{source}".encode()).hexdigest()[:16]
+    version = "" if _is_dir(spark, source) else last_modified(spark, source)
+    tag = hashlib.sha1(f"{__version__}:{source}:{version}".encode()).hexdigest()[:16]
     base = f"{shared_dir(spark)}/cargolens/streams/{job}-{tag}"
     return f"{base}/table", f"{base}/checkpoint"
 
