@@ -177,10 +177,9 @@ def assign_split(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: flo
     return outside.select(*cols).unionByName(inside.select(*cols))
 
 
-def split_class_counts(features: DataFrame, seed: int = SPLIT_SEED, test_fraction: float = TEST_FRACTION) -> DataFrame:
+def split_class_counts(features: DataFrame, test_fraction: float = TEST_FRACTION) -> DataFrame:
     """Per class: rows (n_c) and test rows (quota) of :func:`assign_split`, from counts alone."""
-    per_range = _hashed(features, seed).groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_k"))
-    counts = per_range.groupBy("label").agg(F.sum("_k").alias("n_c"))
+    counts = features.groupBy("label").agg(F.count(F.lit(1)).alias("n_c"))
     return counts.join(_class_quotas(counts, test_fraction), "label")
 
 
@@ -226,21 +225,18 @@ def balanced_for_training(df: DataFrame) -> DataFrame:
     Boosting makes several passes over the rows per tree, and each pass waits
     for its slowest task; rows that arrive from joins and windows can sit in a
     few partitions. A round-robin repartition (one shuffle) to as many
-    partitions as the rows justify, at most the cluster's parallelism, keeps
-    every pass short. The caller unpersists the result.
+    partitions as the rows justify keeps every pass short and each partition
+    bounded, however many rows there are. The caller unpersists the result.
     """
-    staged = df.persist()
-    rows = staged.count()
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    wanted = max(MIN_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
-    parts = max(1, min(cores, wanted))
-    balanced = staged.repartition(parts).persist()
+    balanced = df.repartition(training_partitions(df.count())).persist()
     balanced.count()
-    staged.unpersist()
     return balanced
 
 
+def training_partitions(rows: int) -> int:
+    return max(MIN_TRAINING_PARTITIONS, -(-rows // ROWS_PER_TRAINING_PARTITION))
+
+
 def _classifier(params: dict | None) -> Pipeline:
     settings = {**GBT_PARAMS, **(params or {})}
     return Pipeline(

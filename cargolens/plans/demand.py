@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cargolens.operators import evaluation, forecast, series
 from cargolens.operators.delivery import GBT_PARAMS, feature_importance
 from cargolens.operators.series import DEMAND_FEATURES
-from cargolens.plans.models import fit_or_load, model_key
+from cargolens.plans.models import fit_or_load, model_key, store_table
 from cargolens.plans.tables import clean_lines, raw_feed
 
 DEFAULT_HORIZON = 90
@@ -57,13 +57,17 @@ def _frame(spark: SparkSession, tables_dir: str, category: str | None) -> tuple[
     return frame, series.chronological_split(frame)
 
 
+def _model_key(spark: SparkSession, tables_dir: str, category: str | None, params: dict | None) -> str:
+    settings = {"category": category, **GBT_PARAMS, **(params or {}), "features": DEMAND_FEATURES}
+    return model_key("demand", raw_feed(spark, tables_dir), settings)
+
+
 def demand_model(
     spark: SparkSession, tables_dir: str, category: str | None = None, params: dict | None = None
 ) -> tuple[PipelineModel, DataFrame, DataFrame]:
     """The fitted demand model (stored and reused), with the frame and split it used."""
     frame, split = _frame(spark, tables_dir, category)
-    settings = {"category": category, **GBT_PARAMS, **(params or {}), "features": DEMAND_FEATURES}
-    key = model_key("demand", raw_feed(spark, tables_dir), settings)
+    key = _model_key(spark, tables_dir, category, params)
     model = fit_or_load(spark, key, lambda: forecast.train_demand_model(frame, split, category, params))
     return model, frame, split
 
@@ -89,14 +93,24 @@ def demand_feature_importance(spark: SparkSession, tables_dir: str, n: int = 15,
     return feature_importance(model, DEMAND_FEATURES, spark, n)
 
 
+def _store_scores(spark: SparkSession, tables_dir: str, category: str | None, params: dict | None, predictions: DataFrame) -> DataFrame:
+    return store_table(evaluation.regression_metrics(predictions), f"{_model_key(spark, tables_dir, category, params)}-scores")
+
+
+def forecast_scores(spark: SparkSession, tables_dir: str, category: str | None = None, params: dict | None = None) -> DataFrame:
+    """Per series hold-out errors of the model behind :func:`demand_forecast`, as that job stored them."""
+    return _store_scores(spark, tables_dir, category, params, train_demand_model(spark, tables_dir, category, params))
+
+
 def demand_forecast(
     spark: SparkSession, tables_dir: str, horizon: int = DEFAULT_HORIZON, category: str | None = None, params: dict | None = None
 ) -> DataFrame:
     """(series, date, predicted_demand) for the H days after each series' last day.
 
-    The model is the one fitted on the first 80% of each series; its hold-out
-    scores are :func:`demand_model_evaluation`.
+    The model is the one fitted on the first 80% of each series. Its scores on
+    the remaining days are computed and kept with it: :func:`forecast_scores`.
     """
-    model, frame, _ = demand_model(spark, tables_dir, category, params)
+    model, frame, split = demand_model(spark, tables_dir, category, params)
+    _store_scores(spark, tables_dir, category, params, forecast.demand_predictions(model, frame, split, category))
     prepare, predictor = forecast.split_static_stages(model)
     return forecast.recursive_forecast(series.forecast_seed(frame, horizon), predictor, prepare=prepare)
