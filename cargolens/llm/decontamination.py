@@ -53,6 +53,10 @@ def _count_matrix(rows: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray
     return np.bincount(rows * TERMS + terms, minlength=count * TERMS).reshape(count, TERMS).astype(np.float32)
 
 
+def _unit(rows: np.ndarray) -> np.ndarray:
+    return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+
+
 def _passage_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """Term counts of all passages, some hundred passages at a time."""
     rows, terms, filled = [], [], 0
@@ -142,20 +146,21 @@ def benchmark_search(docs: DataFrame, benchmark: DataFrame, least_cosine: float
         np.repeat(np.arange(len(parts)), [len(p.words) for p in parts]), _terms(np.concatenate([p.words for p in parts])), len(parts)
     )
     items *= idf
-    items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-6)
+    items = _unit(items)
     random = np.random.default_rng(11)
     mixtures = (random.standard_normal((_IMAGE, len(parts))) @ items).T.astype(np.float32)
     span = items.T if len(parts) <= _SPAN else (random.standard_normal((_SPAN, len(parts))) @ items).T
 
     def image(counts: np.ndarray) -> np.ndarray:
-        counts = counts * idf
-        counts /= np.maximum(np.linalg.norm(counts, axis=1, keepdims=True), 1e-6)
+        counts = _unit(counts * idf)
         return counts.T @ (counts @ mixtures)
 
     common = np.linalg.qr(_summed(docs, _IMAGE, image))[0]
-    latent = np.linalg.qr(span - common @ (common.T @ span))[0].astype(np.float32)
+    latent = np.hstack([common, np.linalg.qr(span - common @ (common.T @ span))[0]]).astype(np.float32)
     placed = items @ latent
-    placed /= np.maximum(np.linalg.norm(placed, axis=1, keepdims=True), 1e-6)
+    # A passage that very many documents hold is a main direction itself: compare it in the whole space.
+    whole = np.linalg.norm(placed[:, _IMAGE:], axis=1) < 0.5 * np.linalg.norm(placed, axis=1)
+    placed, placed_whole = _unit(placed[:, _IMAGE:]), _unit(placed[whole])
     projection = latent * idf[:, None]
 
     @F.arrow_udf(_HITS)
@@ -168,8 +173,8 @@ def benchmark_search(docs: DataFrame, benchmark: DataFrame, least_cosine: float
                 some = words[first : first + PASSAGE * (_ROWS + 1)]
                 blocks = np.add.reduceat(projection[_terms(some)], np.arange(0, len(some), PASSAGE), axis=0)
                 points = blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
-                points /= np.maximum(np.linalg.norm(points, axis=1, keepdims=True), 1e-6)
-                cosines = points @ placed.T
+                cosines = _unit(points[:, _IMAGE:]) @ placed.T
+                cosines[:, whole] = _unit(points) @ placed_whole.T
                 for row, item in np.argwhere(cosines >= least_cosine).tolist():
                     part = parts[item]
                     window = some[row * PASSAGE : (row + 2) * PASSAGE].tolist()

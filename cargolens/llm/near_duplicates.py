@@ -103,8 +103,8 @@ def _jaccard(a: pa.Array, b: pa.Array) -> pa.Array:
 def near_duplicate_classes(docs: DataFrame, similarity: float = 0.8, unsure: float = 0.12) -> DataFrame:
     """Class of each document: (document, class), where ``document`` is the row's ``document_key``.
 
-    Words are compared without regard to A-Z case and white space. Null and empty texts are
-    copies of each other. ``unsure`` is the distance from the limit within which a pair's
+    Words are compared without regard to A-Z case and white space. Texts without a word, null
+    ones included, are copies of each other. ``unsure`` is the distance from the limit within which a pair's
     signatures do not settle it, a good three standard deviations.
     """
     keyed = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("node"), document_key().alias("document"), "text")
