@@ -9,7 +9,7 @@ import pyarrow as pa
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a text column and the offsets of its rows; null rows are empty."""
     if texts.null_count:
-        texts = texts.fill_null("")
+        texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     _, offsets, data = texts.buffers()
     if not len(texts) or data is None or not data.size:
         return np.zeros(0, np.uint8), np.zeros(len(texts) + 1, np.int64)
