@@ -104,12 +104,14 @@ PARTITION_COLUMNS = ["order_year", "order_month"]
 def write_clean_lines(lines: DataFrame, path: str) -> None:
     """Write clean lines as a Parquet table partitioned by order year and month.
 
-    Rows are sorted by order timestamp inside each task's files, so row-group
-    statistics let the scan skip groups outside a date range. No shuffle: each
-    task writes its own files for the months it holds.
+    Rows are dealt out by month, so that few tasks write to each one; adaptive
+    execution merges small months and splits large ones. Inside each file they
+    are sorted by order timestamp, so row-group statistics let the scan skip
+    groups outside a date range.
     """
     (
-        lines.sortWithinPartitions(*PARTITION_COLUMNS, "order_date")
+        lines.hint("rebalance", *map(F.col, PARTITION_COLUMNS))
+        .sortWithinPartitions(*PARTITION_COLUMNS, "order_date")
         .write.mode("overwrite")
         .partitionBy(*PARTITION_COLUMNS)
         .parquet(path)

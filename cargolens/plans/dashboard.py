@@ -11,13 +11,6 @@ from cargolens.plans.tables import clean_lines, raw_feed
 from cargolens.operators.ingest import clean_order_lines, read_clean_lines, write_clean_lines
 from cargolens.session import scratch_path
 
-# The standing dashboard views: a half-year window and a product/market slice.
-REPORT_START = "2023-01-01"
-REPORT_END = "2023-06-30"
-REPORT_CATEGORIES = ("Trail Running", "Kayaks", "Cycling")
-REPORT_SHIPPING_MODES = ("Ground Saver", "Two Day")
-REPORT_SEGMENTS = ("Consumer", "Corporate")
-
 
 def ingest_order_feed(spark: SparkSession, tables_dir: str, out_path: str | None = None) -> DataFrame:
     """Clean the raw feed and write the clean lines as a Parquet table; return the table.
@@ -32,7 +25,7 @@ def ingest_order_feed(spark: SparkSession, tables_dir: str, out_path: str | None
     return read_clean_lines(spark.read.parquet(target))
 
 
-def filter_date_range(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+def filter_date_range(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Clean lines ordered between two inclusive bounds (a date bound means its midnight)."""
     return filters.filter_date_range(clean_lines(spark, tables_dir), start, end)
 
@@ -40,27 +33,27 @@ def filter_date_range(spark: SparkSession, tables_dir: str, start=REPORT_START,
 def filter_dimensions(
     spark: SparkSession,
     tables_dir: str,
-    categories: Sequence[str] | None = REPORT_CATEGORIES,
+    categories: Sequence[str] | None = None,
     regions: Sequence[str] | None = None,
-    shipping_modes: Sequence[str] | None = REPORT_SHIPPING_MODES,
-    segments: Sequence[str] | None = REPORT_SEGMENTS,
+    shipping_modes: Sequence[str] | None = None,
+    segments: Sequence[str] | None = None,
     departments: Sequence[str] | None = None,
 ) -> DataFrame:
     """Clean lines in the given category, region, mode, segment and department lists."""
     return filters.filter_dimensions(clean_lines(spark, tables_dir), categories, regions, shipping_modes, segments, departments)
 
 
-def filter_trailing_period(spark: SparkSession, tables_dir: str, period: str = "last_quarter") -> DataFrame:
+def filter_trailing_period(spark: SparkSession, tables_dir: str, period: str = "all") -> DataFrame:
     """Clean lines of the last 30, 90 or 365 days before the latest order."""
     return filters.filter_trailing_period(clean_lines(spark, tables_dir), period)
 
 
-def filter_pattern(spark: SparkSession, tables_dir: str, category: str | None = "cycling", region: str | None = "west|east", department: str | None = None) -> DataFrame:
+def filter_pattern(spark: SparkSession, tables_dir: str, category: str | None = None, region: str | None = None, department: str | None = None) -> DataFrame:
     """Clean lines whose category, region and department match case-insensitive patterns."""
     return filters.filter_pattern(clean_lines(spark, tables_dir), category, region, department)
 
 
-def filter_with_fallback(spark: SparkSession, tables_dir: str, category: str | None = "kayak", region: str | None = "midlands", shipping_mode: str | None = "teleport") -> DataFrame:
+def filter_with_fallback(spark: SparkSession, tables_dir: str, category: str | None = None, region: str | None = None, shipping_mode: str | None = None) -> DataFrame:
     """Clean lines narrowed by category, region and mode patterns, skipping steps that match nothing."""
     return filters.filter_with_fallback(clean_lines(spark, tables_dir), category, region, shipping_mode)
 
