@@ -163,6 +163,28 @@ def test_near_copies_share_a_class(docs, none):
     assert near_duplicates.first_of_each_class(none).count() == 0
 
 
+def test_copies_unlike_each_other_meet_through_their_original(spark):
+    pick, original = random.Random(7), words("original", 204).split()
+    texts = [" ".join(original)]
+    for copy in range(1000):  # 0.82 similar to the original, about 0.70 to each other
+        changed = {at: f"new{copy}" for at in pick.sample(range(5, 200, 10), 4)}
+        texts.append(" ".join(changed.get(at, word) for at, word in enumerate(original)))
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.near_duplicate_classes(made).select("class").distinct().count() == 1
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    pick, base = random.Random(8), words("base", 60).split()
+    texts = [" ".join(w if pick.random() > i % 7 / 100 else f"w{i}" for w in base[: pick.randint(45, 60)]) for i in range(150)]
+    sets = [{tuple(t.split()[i : i + 5]) for i in range(len(t.split()) - 4)} for t in texts]
+    expected = list(range(len(texts)))
+    for a, b in ((a, b) for a in range(len(texts)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])):
+        expected = [expected[b] if c == expected[a] else c for c in expected]
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("document", F.xxhash64("doc_id", "text"))
+    got = {r.doc_id: r["class"] for r in made.join(near_duplicates.near_duplicate_classes(made), "document").collect()}
+    assert len(set(got.values())) == len(set(expected)) == len({(got[i], c) for i, c in enumerate(expected)})
+
+
 def test_signatures_estimate_similarity():
     a = np.random.default_rng(3).integers(0, 2**63, 1000).astype(np.uint64)
     x, y = near_duplicates.dart_signatures(np.concatenate([a[:900], a[100:]]), np.array([900, 900]), k=2048)
