@@ -109,12 +109,13 @@ def _keep_bitmap(places: pa.Array) -> pa.Array:
     return pa.array(out, pa.binary())
 
 
-def line_keep_bitmaps(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+def line_keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
     """Returns (document, keep): a bitmap for each document that loses at least one line.
 
     A line goes, in all its places, if at least ``min_documents`` documents hold it. Lines
     are compared without ASCII white space at the ends and with A-Z in lower case; lines that
-    are empty then always stay. ``document`` is the row's ``document_key``.
+    are empty then always stay. ``document`` is the row's ``document_key``. With ``keep_first``,
+    a common line stays once: at its first place in the document with the smallest key.
     """
     places = (
         docs.select(document_key().alias("document"), "text")
@@ -126,12 +127,18 @@ def line_keep_bitmaps(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     tallies = decided.where("documents is not null").groupBy("line").agg(F.sum("documents").alias("documents"))
     common = tallies.where(F.col("documents") >= min_documents).select("line")
     open_rows = decided.where("places is not null and not dropped").join(common, "line", "left_semi")
+    gone = decided.where("dropped").union(open_rows.select(decided.columns)).select("line", "document", "places")
+    places = F.flatten(F.collect_set("places"))
+    if keep_first:
+        first = gone.groupBy("line").agg(F.min(F.struct("document", F.col("places")[0].alias("place"))).alias("first"))
+        gone = gone.withColumn("stays", F.lit(None).cast("int")).unionByName(
+            first.select("line", "first.document", F.lit(None).cast("array<int>").alias("places"), F.col("first.place").alias("stays"))
+        )
+        places = F.array_except(places, F.collect_set("stays"))
     return (
-        decided.where("dropped")
-        .select("document", "places")
-        .union(open_rows.select("document", "places"))
-        .groupBy("document")
-        .agg(F.flatten(F.collect_set("places")).alias("places"))
+        gone.groupBy("document")
+        .agg(places.alias("places"))
+        .where(F.size("places") > 0)
         .select("document", _keep_bitmap("places").alias("keep"))
     )
 
@@ -162,10 +169,11 @@ def _kept_lines(texts: pa.Array, keeps: pa.Array) -> pa.Array:
     )
 
 
-def drop_common_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
+def drop_common_lines(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
     """``docs`` with the common lines cut from ``text``, and a struct column ``lines``
-    (text, n_lines before, n_dropped). A null text becomes an empty one."""
-    bitmaps = line_keep_bitmaps(docs, min_documents)
+    (text, n_lines before, n_dropped). A null text becomes an empty one. With ``keep_first``,
+    one document keeps each common line."""
+    bitmaps = line_keep_bitmaps(docs, min_documents, keep_first)
     keyed = docs.withColumn("__document", document_key())
     joined = keyed.join(bitmaps.toDF("__document", "__keep"), "__document", "left")
     return joined.withColumn("lines", _kept_lines("text", "__keep")).withColumn("text", F.col("lines.text")).drop(

@@ -26,8 +26,11 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document without the lines that ten or more documents hold."""
-    return drop_common_lines(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """Every document without the lines that ten or more documents hold.
+
+    One of them keeps the line, so that a text with many whole copies stays in the corpus once.
+    """
+    return drop_common_lines(docs, keep_first=True).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -68,6 +68,13 @@ def test_common_lines_go_everywhere(docs, none):
     assert line_dedup.drop_common_lines(none).count() == 0
 
 
+def test_a_text_with_many_copies_stays_once(spark):
+    text = "\n".join(words(f"line {i}", 8) for i in range(5))
+    rows = [(i, text, "en", "s", None) for i in range(12)] + [(20, "alone", "en", "s", None)]
+    got = corpus_pipeline.drop_shared_lines(spark, spark.createDataFrame(rows, SCHEMA), "")
+    assert sorted(r.text for r in got.collect()) == [""] * 11 + sorted(["alone", text])
+
+
 def test_a_line_spread_over_ranges_is_still_counted(spark):
     docs = spark.createDataFrame([(i, f"same\n{i}") for i in range(40)], "doc_id long, text string")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
