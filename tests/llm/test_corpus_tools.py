@@ -170,6 +170,14 @@ def test_near_copies_share_a_class(docs, none):
     assert near_duplicates.first_of_each_class(none).count() == 0
 
 
+def test_the_threshold_is_a_quantile_of_trusted_texts(spark):
+    texts = spark.createDataFrame([(words(i, 60), "en") for i in range(400)], "text string, lang string")
+    quality = quality_model.QualityFilter(spark, texts)
+    unseen = texts.where(F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
+    above = unseen.agg(F.avg((quality.perplexity() > quality.threshold()).cast("int"))).first()[0]
+    assert 0.02 < above < 0.08
+
+
 def test_copies_unlike_each_other_meet_through_their_original(spark):
     pick, original = random.Random(7), words("original", 204).split()
     texts = [" ".join(original)]
