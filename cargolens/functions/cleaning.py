@@ -25,15 +25,16 @@ WHITESPACE_CHARS = (
     + ["\u2028", "\u2029", "\u202f", "\u205f", "\u3000"]
 )
 
-# Plain decimal or exponent notation; no thousands separators, no words.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+# Plain decimal or exponent notation; no thousands separators, no words. These patterns end in
+# \z, as $ would also match before a final line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]{1,19}\z"
 
 # Accepted timestamp layouts: month-first with optional zero padding, ISO with
 # seconds, and ISO date only (midnight).
-US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}):([0-5][0-9])$"
-ISO_DATETIME = r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])$"
-ISO_DATE = r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})$"
+US_DATETIME = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4}) ([0-9]{1,2}):([0-5][0-9])\z"
+ISO_DATETIME = r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-5][0-9]):([0-5][0-9])\z"
+ISO_DATE = r"^((?!0000)[0-9]{4})-([0-9]{2})-([0-9]{2})\z"
 
 
 def is_missing(c: Column) -> Column:

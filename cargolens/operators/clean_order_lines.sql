@@ -47,7 +47,7 @@ SELECT
     order_zipcode
 FROM (
   SELECT
-    CASE WHEN NOT (f.order_id IS NULL OR f.order_id = '' OR f.order_id IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.order_id, '[+-]?[0-9]{1,18}') THEN TRY_CAST(f.order_id AS BIGINT) WHEN NOT (f.order_id IS NULL OR f.order_id = '' OR f.order_id IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.order_id, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.order_id AS DOUBLE) = floor(TRY_CAST(f.order_id AS DOUBLE)) AND abs(TRY_CAST(f.order_id AS DOUBLE)) < 9007199254740992.0 THEN CAST(TRY_CAST(f.order_id AS DOUBLE) AS BIGINT) END AS order_id,
+    CASE WHEN NOT (f.order_id IS NULL OR f.order_id = '' OR f.order_id IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.order_id, '[+-]?[0-9]{1,19}') THEN TRY_CAST(f.order_id AS BIGINT) WHEN NOT (f.order_id IS NULL OR f.order_id = '' OR f.order_id IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.order_id, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.order_id AS DOUBLE) = floor(TRY_CAST(f.order_id AS DOUBLE)) AND abs(TRY_CAST(f.order_id AS DOUBLE)) < 9007199254740992.0 THEN CAST(TRY_CAST(f.order_id AS DOUBLE) AS BIGINT) END AS order_id,
     CASE WHEN regexp_full_match(f.order_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}') THEN try_strptime(f.order_date, '%m/%d/%Y %H:%M') WHEN regexp_full_match(f.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(f.order_date, '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(f.order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(f.order_date, '%Y-%m-%d') END AS order_date,
     CASE WHEN regexp_full_match(f.shipping_date, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}') THEN try_strptime(f.shipping_date, '%m/%d/%Y %H:%M') WHEN regexp_full_match(f.shipping_date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') THEN try_strptime(f.shipping_date, '%Y-%m-%d %H:%M:%S') WHEN regexp_full_match(f.shipping_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(f.shipping_date, '%Y-%m-%d') END AS shipping_date,
     CASE WHEN (f.product_category IS NULL OR f.product_category = '' OR f.product_category IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) THEN 'nan' ELSE regexp_replace(f.product_category, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') END AS product_category,
@@ -59,15 +59,15 @@ FROM (
     CASE WHEN (f.shipping_mode IS NULL OR f.shipping_mode = '' OR f.shipping_mode IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) THEN 'nan' ELSE regexp_replace(f.shipping_mode, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') END AS shipping_mode,
     CASE WHEN (f.order_status IS NULL OR f.order_status = '' OR f.order_status IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) THEN 'nan' ELSE regexp_replace(f.order_status, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') END AS order_status,
     CASE WHEN (f.delivery_status IS NULL OR f.delivery_status = '' OR f.delivery_status IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) THEN 'nan' ELSE regexp_replace(f.delivery_status, '^[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$', '', 'g') END AS delivery_status,
-    CASE WHEN NOT (f.late_delivery IS NULL OR f.late_delivery = '' OR f.late_delivery IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.late_delivery, '[+-]?[0-9]{1,18}') THEN TRY_CAST(f.late_delivery AS INTEGER) WHEN NOT (f.late_delivery IS NULL OR f.late_delivery = '' OR f.late_delivery IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.late_delivery, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.late_delivery AS DOUBLE) = floor(TRY_CAST(f.late_delivery AS DOUBLE)) AND abs(TRY_CAST(f.late_delivery AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.late_delivery AS DOUBLE) AS INTEGER) END AS late_delivery,
-    CASE WHEN NOT (f.quantity IS NULL OR f.quantity = '' OR f.quantity IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.quantity, '[+-]?[0-9]{1,18}') THEN TRY_CAST(f.quantity AS INTEGER) WHEN NOT (f.quantity IS NULL OR f.quantity = '' OR f.quantity IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.quantity, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.quantity AS DOUBLE) = floor(TRY_CAST(f.quantity AS DOUBLE)) AND abs(TRY_CAST(f.quantity AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.quantity AS DOUBLE) AS INTEGER) END AS quantity,
+    CASE WHEN NOT (f.late_delivery IS NULL OR f.late_delivery = '' OR f.late_delivery IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.late_delivery, '[+-]?[0-9]{1,19}') THEN TRY_CAST(f.late_delivery AS INTEGER) WHEN NOT (f.late_delivery IS NULL OR f.late_delivery = '' OR f.late_delivery IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.late_delivery, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.late_delivery AS DOUBLE) = floor(TRY_CAST(f.late_delivery AS DOUBLE)) AND abs(TRY_CAST(f.late_delivery AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.late_delivery AS DOUBLE) AS INTEGER) END AS late_delivery,
+    CASE WHEN NOT (f.quantity IS NULL OR f.quantity = '' OR f.quantity IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.quantity, '[+-]?[0-9]{1,19}') THEN TRY_CAST(f.quantity AS INTEGER) WHEN NOT (f.quantity IS NULL OR f.quantity = '' OR f.quantity IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.quantity, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.quantity AS DOUBLE) = floor(TRY_CAST(f.quantity AS DOUBLE)) AND abs(TRY_CAST(f.quantity AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.quantity AS DOUBLE) AS INTEGER) END AS quantity,
     CASE WHEN NOT (f.unit_price IS NULL OR f.unit_price = '' OR f.unit_price IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.unit_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f.unit_price AS DOUBLE) END AS unit_price,
     CASE WHEN NOT (f.revenue IS NULL OR f.revenue = '' OR f.revenue IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.revenue, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f.revenue AS DOUBLE) END AS revenue,
     CASE WHEN NOT (f.profit IS NULL OR f.profit = '' OR f.profit IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.profit, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f.profit AS DOUBLE) END AS profit,
     CASE WHEN NOT (f.benefit IS NULL OR f.benefit = '' OR f.benefit IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.benefit, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f.benefit AS DOUBLE) END AS benefit,
     CASE WHEN NOT (f.total_price IS NULL OR f.total_price = '' OR f.total_price IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.total_price, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f.total_price AS DOUBLE) END AS total_price,
-    CASE WHEN NOT (f.actual_shipping_days IS NULL OR f.actual_shipping_days = '' OR f.actual_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.actual_shipping_days, '[+-]?[0-9]{1,18}') THEN TRY_CAST(f.actual_shipping_days AS INTEGER) WHEN NOT (f.actual_shipping_days IS NULL OR f.actual_shipping_days = '' OR f.actual_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.actual_shipping_days, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.actual_shipping_days AS DOUBLE) = floor(TRY_CAST(f.actual_shipping_days AS DOUBLE)) AND abs(TRY_CAST(f.actual_shipping_days AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.actual_shipping_days AS DOUBLE) AS INTEGER) END AS actual_shipping_days,
-    CASE WHEN NOT (f.scheduled_shipping_days IS NULL OR f.scheduled_shipping_days = '' OR f.scheduled_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.scheduled_shipping_days, '[+-]?[0-9]{1,18}') THEN TRY_CAST(f.scheduled_shipping_days AS INTEGER) WHEN NOT (f.scheduled_shipping_days IS NULL OR f.scheduled_shipping_days = '' OR f.scheduled_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.scheduled_shipping_days, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.scheduled_shipping_days AS DOUBLE) = floor(TRY_CAST(f.scheduled_shipping_days AS DOUBLE)) AND abs(TRY_CAST(f.scheduled_shipping_days AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.scheduled_shipping_days AS DOUBLE) AS INTEGER) END AS scheduled_shipping_days,
+    CASE WHEN NOT (f.actual_shipping_days IS NULL OR f.actual_shipping_days = '' OR f.actual_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.actual_shipping_days, '[+-]?[0-9]{1,19}') THEN TRY_CAST(f.actual_shipping_days AS INTEGER) WHEN NOT (f.actual_shipping_days IS NULL OR f.actual_shipping_days = '' OR f.actual_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.actual_shipping_days, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.actual_shipping_days AS DOUBLE) = floor(TRY_CAST(f.actual_shipping_days AS DOUBLE)) AND abs(TRY_CAST(f.actual_shipping_days AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.actual_shipping_days AS DOUBLE) AS INTEGER) END AS actual_shipping_days,
+    CASE WHEN NOT (f.scheduled_shipping_days IS NULL OR f.scheduled_shipping_days = '' OR f.scheduled_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.scheduled_shipping_days, '[+-]?[0-9]{1,19}') THEN TRY_CAST(f.scheduled_shipping_days AS INTEGER) WHEN NOT (f.scheduled_shipping_days IS NULL OR f.scheduled_shipping_days = '' OR f.scheduled_shipping_days IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.scheduled_shipping_days, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') AND TRY_CAST(f.scheduled_shipping_days AS DOUBLE) = floor(TRY_CAST(f.scheduled_shipping_days AS DOUBLE)) AND abs(TRY_CAST(f.scheduled_shipping_days AS DOUBLE)) < 2147483648.0 THEN CAST(TRY_CAST(f.scheduled_shipping_days AS DOUBLE) AS INTEGER) END AS scheduled_shipping_days,
     CASE WHEN NOT (f.discount_percent IS NULL OR f.discount_percent = '' OR f.discount_percent IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.discount_percent, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f.discount_percent AS DOUBLE) END AS discount_percent,
     CASE WHEN NOT (f.profit_margin IS NULL OR f.profit_margin = '' OR f.profit_margin IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) AND regexp_full_match(f.profit_margin, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(f.profit_margin AS DOUBLE) END AS profit_margin,
     CASE WHEN NOT (f.customer_city IS NULL OR f.customer_city = '' OR f.customer_city IN ('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '#N/A', '<NA>')) THEN f.customer_city END AS customer_city,

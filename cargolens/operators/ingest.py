@@ -19,7 +19,7 @@ Calendar columns and the delivery delay are derived from the typed values.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cargolens.functions.cleaning import (
@@ -56,9 +56,18 @@ CLEAN_SCHEMA = [
 ]
 CLEAN_COLUMNS = [name for name, _ in CLEAN_SCHEMA]
 
+# Lines without one of these are dropped.
+REQUIRED = ["order_date", "revenue"]
+
 _DERIVED = {"order_year", "order_month", "order_quarter", "order_day_of_week", "delivery_delay_days"}
 
 
+def typed_field(name: str) -> Column:
+    """The typed value of a field of the export, straight from its text; null if it can't be read."""
+    kind = dict(CLEAN_SCHEMA)[name]
+    return parse_timestamp(F.col(name)) if kind == "timestamp_ntz" else _typed(name, kind)
+
+
 def _typed(name: str, kind: str):
     c = F.col(name)
     if name in DIMENSIONS:
@@ -82,7 +91,7 @@ def clean_order_lines(raw: DataFrame) -> DataFrame:
     split = raw.withColumns({f"_{n}_parts": date_parts(F.col(n)) for n in dates})
     typed = split.select(
         *[_typed(n, k).alias(n) for n, k in CLEAN_SCHEMA if n not in _DERIVED]
-    ).where(F.col("order_date").isNotNull() & F.col("revenue").isNotNull())
+    ).where(" and ".join(f"{name} is not null" for name in REQUIRED))
     d = F.col("order_date")
     derived = typed.withColumns(
         {

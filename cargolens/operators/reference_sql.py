@@ -8,7 +8,8 @@ read these shared inputs, which are added as common table expressions:
 * ``daily``: the daily demand series (``daily_series.sql``),
 * ``frame``: the demand training frame (``demand_training_frame.sql``),
 * ``plan``: the inventory plan (``inventory_plan.sql``),
-* ``scorecard``: the supplier scorecard (``supplier_scorecard.sql``).
+* ``scorecard``: the supplier scorecard (``supplier_scorecard.sql``),
+* ``stock_counts``: stock counts with a clean category (``stock_counts.sql``).
 
 Tests run these against DuckDB and compare them with the Spark operators.
 """
@@ -27,6 +28,7 @@ _SHARED = {
     "frame": "demand_training_frame",
     "plan": "inventory_plan",
     "scorecard": "supplier_scorecard",
+    "stock_counts": "stock_counts",
 }
 
 

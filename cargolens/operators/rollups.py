@@ -165,10 +165,10 @@ def top_products(lines: DataFrame, metric: str = "revenue", n: int = 10) -> Data
 
 
 def top_category_share(lines: DataFrame, k: int = 20) -> DataFrame:
-    """Revenue share of each of the top k categories among those k categories."""
+    """Revenue share of each of the top k categories among those k categories; null if they sum to 0."""
     top = category_performance(lines).where(F.col("rank") <= k)
     total = F.sum("revenue").over(Window.partitionBy())
-    return top.select("rank", "product_category", "revenue", (F.col("revenue") / total).alias("share"))
+    return top.select("rank", "product_category", "revenue", F.try_divide("revenue", total).alias("share"))
 
 
 def _slice(lines: DataFrame, period, category, region, department) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.operators import filters, rollups
+from cargolens.operators import feed_quality, filters, rollups
 from cargolens.plans.tables import clean_lines, raw_feed
 from cargolens.operators.ingest import clean_order_lines, read_clean_lines, write_clean_lines
 from cargolens.session import scratch_path
@@ -25,6 +25,19 @@ def ingest_order_feed(spark: SparkSession, tables_dir: str, out_path: str | None
     return read_clean_lines(spark.read.parquet(target))
 
 
+def feed_quality_report(spark: SparkSession, tables_dir: str, set_aside_path: str | None = None) -> DataFrame:
+    """Missing and unreadable values per column of the feed, and the lines dropped for them.
+
+    The dropped lines are written as received, with their reasons, to ``set_aside_path`` (by
+    default a fresh folder under the session's shared folder).
+    """
+    return feed_quality.write_set_aside(raw_feed(spark, tables_dir), set_aside_path or scratch_path(spark, "set_aside_lines"))
+
+
+def resent_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed_quality.resent_lines(clean_lines(spark, tables_dir))
+
+
 def filter_date_range(spark: SparkSession, tables_dir: str, start=None, end=None) -> DataFrame:
     """Clean lines ordered between two inclusive bounds (a date bound means its midnight)."""
     return filters.filter_date_range(clean_lines(spark, tables_dir), start, end)

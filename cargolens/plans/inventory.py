@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cargolens.operators import inventory
-from cargolens.plans.tables import clean_lines, stock_policies
+from cargolens.operators import inventory, stock
+from cargolens.plans.tables import clean_lines, stock_policies, stock_snapshots
 
 
 def demand_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -34,3 +34,12 @@ def inventory_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def inventory_lookup(spark: SparkSession, tables_dir: str, pattern: str = "cycling") -> DataFrame:
     return inventory.inventory_lookup(inventory.inventory_plan(clean_lines(spark, tables_dir)), pattern)
+
+
+def stock_levels_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stock.stock_levels_by_day(stock_snapshots(spark, tables_dir))
+
+
+def stock_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current stock per category against the reorder points that past demand asks for."""
+    return stock.stock_status(stock_snapshots(spark, tables_dir), inventory.inventory_plan(clean_lines(spark, tables_dir)))

@@ -54,3 +54,7 @@ def scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stock_policies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, table_path(tables_dir, "stock_policies"))
+
+
+def stock_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, table_path(tables_dir, "stock_snapshots"))

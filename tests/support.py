@@ -7,9 +7,10 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
-TABLES = ["order_feed", "order_questions", "delivery_scenarios", "stock_policies"]
+TABLES = ["order_feed", "order_questions", "delivery_scenarios", "stock_policies", "stock_snapshots"]
 
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:
@@ -30,6 +31,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v + 0.0
+    if isinstance(v, np.ndarray):
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
         try:
             return _norm(v.item())
