@@ -10,6 +10,7 @@ orders are absent, and lags step over them.
 from __future__ import annotations
 
 import math
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -186,9 +187,11 @@ def chronological_split(frame: DataFrame, test_fraction: float = 0.2) -> DataFra
 HISTORY_LENGTH = 30
 
 
-def forecast_seed(frame: DataFrame, horizon: int = 90, history: int = HISTORY_LENGTH) -> DataFrame:
+def forecast_seed(frame: DataFrame, horizon: int = 90, history: int = HISTORY_LENGTH, after: date | None = None) -> DataFrame:
     """Starting state of a forecast: future days, fixed same-day measures, recent demand.
 
+    The first day follows the series' last row, or the date ``after``, where given.
+
     Per series, the last ``history`` rows are picked with a window first, so
     the collected history array is bounded by ``history`` values whatever the
     series length.
@@ -203,7 +206,7 @@ def forecast_seed(frame: DataFrame, horizon: int = 90, history: int = HISTORY_LE
         ).alias("history"),
     )
     steps = state.withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(int(horizon))))).withColumn(
-        "date", F.date_add("_last", F.col("step"))
+        "date", F.date_add("_last" if after is None else F.lit(after), F.col("step"))
     )
     d = F.col("date")
     feats = {**calendar_columns(d), **cyclical_columns(d)}

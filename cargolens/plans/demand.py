@@ -8,8 +8,14 @@ and keeps the plans short.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, timedelta
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cargolens.operators import evaluation, forecast, series
 from cargolens.operators.delivery import GBT_PARAMS, feature_importance
@@ -112,5 +118,53 @@ def demand_forecast(
     """
     model, frame, split = demand_model(spark, tables_dir, category, params)
     _store_scores(spark, tables_dir, category, params, forecast.demand_predictions(model, frame, split, category))
-    prepare, predictor = forecast.split_static_stages(model)
-    return forecast.recursive_forecast(series.forecast_seed(frame, horizon), predictor, prepare=prepare)
+    return forecast.model_forecast(series.forecast_seed(frame, horizon), model)
+
+
+def forecast_backtest(
+    spark: SparkSession, tables_dir: str, days_back: Sequence[int] = (90, 60, 30), horizon: int = 30, params: dict | None = None
+) -> DataFrame:
+    """How good forecasts made at past dates were, beside a naive forecast of last week's demand.
+
+    For each cutoff a model is fitted on the rows up to it and forecasts the days after it. Every
+    feature looks back, so the rows of one training frame serve all cutoffs. The fits run at the
+    same time; each is stored, so a restarted job only repeats those that are missing.
+    """
+    daily = daily_demand(spark, tables_dir).checkpoint(eager=True)
+    frame = series.demand_training_frame(daily).checkpoint(eager=True)
+    first, last = frame.agg(F.min("order_date")).first()[0], daily.agg(F.max("order_date")).first()[0]
+    cutoffs = [last - timedelta(days=days) for days in days_back] if first else []
+    cutoffs = [cutoff for cutoff in cutoffs if cutoff >= first]
+    key = _model_key(spark, tables_dir, None, params)
+
+    def forecasts(cutoff: date) -> DataFrame:
+        past = frame.where(F.col("order_date") <= F.lit(cutoff))
+        model = fit_or_load(spark, f"{key}-to-{cutoff}", lambda: forecast.fit_demand_model(past, params=params))
+        seed = series.forecast_seed(past, horizon, after=cutoff)
+        naive = forecast.recursive_forecast(seed, forecast.last_week).withColumnRenamed("predicted_demand", "naive_demand")
+        return forecast.model_forecast(seed, model).join(naive, ["series", "date"]).withColumn("cutoff", F.lit(cutoff))
+
+    with ThreadPoolExecutor(max(len(cutoffs), 1)) as at_once:
+        made = list(at_once.map(forecasts, cutoffs))
+    none = spark.createDataFrame([], "series string, date date, predicted_demand double, naive_demand double, cutoff date")
+    return forecast.forecast_skill(reduce(DataFrame.unionByName, made, none), daily)
+
+
+def category_forecast_report(spark: SparkSession, tables_dir: str, horizon_days: int = 30, rounds: int = GBT_PARAMS["maxIter"]) -> DataFrame:
+    """Outlook and hold-out errors of every category, each from a model of its own.
+
+    The last fifth of a series' days is held out of its fit and scored. Unlike the pooled model of
+    :func:`demand_forecast`, no category's lines can change another's forecast.
+    """
+    frame, split = _frame(spark, tables_dir, None)
+    seed = series.forecast_seed(frame, horizon_days)
+    made = forecast.separate_forecasts(frame, split, seed, rounds).checkpoint(eager=True)
+    scores = evaluation.regression_metrics(made.where("label is not null"))
+    ahead = made.where("label is null").select("series", "date", F.col("prediction").alias("predicted_demand"))
+    outlook = forecast.forecast_summary(ahead, scores).drop("mae", "rmse", "r2")
+    return outlook.join(scores, "series").select(
+        "series",
+        F.lit(horizon_days).cast("int").alias("horizon_days"),
+        *["n_test", "mae", "rmse", "r2", "mape"],
+        *["avg_predicted_demand", "total_predicted_demand", "peak_demand", "peak_date"],
+    )
