@@ -303,6 +303,29 @@ def score_scenarios(scenarios: DataFrame, model: PipelineModel, codes: DataFrame
     )
 
 
+#: Order statuses of lines whose delivery is settled, and of lines still open.
+SETTLED = ["COMPLETE", "CLOSED"]
+OPEN = ["PENDING", "PENDING_PAYMENT", "PROCESSING", "ON_HOLD", "PAYMENT_REVIEW"]
+
+
+def settled_lines(lines: DataFrame) -> DataFrame:
+    """Lines whose outcome is final and known: what the risk of open lines is learnt from."""
+    return lines.where(F.col("order_status").isin(SETTLED) & F.col("late_delivery").isNotNull())
+
+
+def open_order_risk(lines: DataFrame, model: PipelineModel | None, codes: DataFrame) -> DataFrame:
+    """Late-delivery probability and risk level of every open line; both null without a model.
+
+    Only what is known when an order is placed goes into the score.
+    """
+    known = apply_codes(lines.where(F.col("order_status").isin(OPEN)), codes)
+    rows = known.select("order_id", "order_item_id", "region", "shipping_mode", *_feature_columns()).na.fill(0.0, subset=DELIVERY_FEATURES)
+    scored = rows.withColumn("late_probability", F.lit(None).cast("double")) if model is None else late_probability(model, rows)
+    p = F.col("late_probability")
+    level = F.when(p > 0.7, "High").when(p > 0.4, "Medium").when(p.isNotNull(), "Low")
+    return scored.select("order_id", "order_item_id", "region", "shipping_mode", "revenue", "late_probability", level.alias("risk_level"))
+
+
 def feature_importance(model: PipelineModel | None, names: list[str], spark, n: int = 15) -> DataFrame:
     """The n most important features (ties by name), from a fitted tree ensemble.
 

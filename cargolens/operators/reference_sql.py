@@ -9,6 +9,8 @@ read these shared inputs, which are added as common table expressions:
 * ``frame``: the demand training frame (``demand_training_frame.sql``),
 * ``plan``: the inventory plan (``inventory_plan.sql``),
 * ``scorecard``: the supplier scorecard (``supplier_scorecard.sql``),
+* ``question_tags``: the questions' intents (``tag_message_intent.sql``),
+* ``question_entities``: what they name (``extract_message_entities.sql``),
 * ``stock_counts``: stock counts with a clean category (``stock_counts.sql``).
 
 Tests run these against DuckDB and compare them with the Spark operators.
@@ -28,6 +30,8 @@ _SHARED = {
     "frame": "demand_training_frame",
     "plan": "inventory_plan",
     "scorecard": "supplier_scorecard",
+    "question_tags": "tag_message_intent",
+    "question_entities": "extract_message_entities",
     "stock_counts": "stock_counts",
 }
 

@@ -38,3 +38,7 @@ def supplier_lookup(spark: SparkSession, tables_dir: str, pattern: str = "trail"
 
 def supplier_leaderboard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suppliers.supplier_leaderboard(suppliers.supplier_scorecard(clean_lines(spark, tables_dir)))
+
+
+def supplier_scorecard_by_quarter(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return suppliers.supplier_scorecard_by_quarter(clean_lines(spark, tables_dir))
