@@ -22,7 +22,9 @@ from cargolens.llm.tokens import vocabulary_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose perplexity under a model of trusted text is within their language's threshold."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return judge_quality(docs, labels).where("keep").select(*docs.columns)
+    # Packed, so that the model's own columns don't replace any of the table's.
+    packed = docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
+    return judge_quality(packed, labels).where("keep").select("document.*")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
