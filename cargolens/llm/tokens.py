@@ -35,7 +35,7 @@ class PieceEncoder(dict):
     pieces are held, which bounds a worker's memory.
     """
 
-    def __init__(self, path: str, memory: int = 300_000) -> None:
+    def __init__(self, path: str, memory: int = 800_000) -> None:
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
 
