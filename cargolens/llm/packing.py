@@ -98,9 +98,9 @@ class _Sequences:
         self.filled = 0
         self.rows: list[tuple] = []
 
-    def add(self, doc_id: int | None, start: int, ids: bytes, doc_tokens: int, size: int) -> bytes:
+    def add(self, doc_id: int | None, start: int, ids: bytes | memoryview, doc_tokens: int, size: int) -> bytes | memoryview:
         """Puts in as many ids as there is room for and returns the rest."""
-        piece = ids[: 4 * (size - self.filled)]
+        piece = bytes(ids[: 4 * (size - self.filled)])
         self.rows.append((doc_id, start, len(piece) // 4, piece, doc_tokens, self.sequence_id, self.filled))
         self.filled += len(piece) // 4
         if self.filled == size:
@@ -129,7 +129,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1) ->
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encoder.encode(text.as_py()) + id_bytes([end_id])
-                tokens, left = len(ids) // 4, ids
+                tokens, left = len(ids) // 4, memoryview(ids)  # its slices copy nothing, however long the text
                 while left:
                     left = sequences.add(doc_id, tokens - len(left) // 4, left, tokens, size)
                 if len(sequences.rows) >= 2000:
@@ -148,6 +148,7 @@ def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1) ->
                 before = rest.sequence_id - sequences.sequence_id
                 left = rest.add(doc_id, start + length - len(left) // 4, left, tokens, lengths[before])
         yield _batch(rest.rows)
+        encoder.forget()
 
     return (
         docs.select("doc_id", "text", curve_place("text").alias("place"))

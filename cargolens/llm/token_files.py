@@ -83,6 +83,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int = 1) -> Data
                     out.write(frame)
                     entries.append((_NO_ID if doc_id is None else doc_id, len(frame), len(ids) // 4, zlib.crc32(ids)))
             out.write(seek_table(entries))
+        encoder.forget()
         yield pa.RecordBatch.from_pydict(
             {"part": [part], "path": [f"{folder}/{name}"], "documents": [len(entries)], "tokens": [sum(e[2] for e in entries)]},
             schema=pa.schema([("part", pa.int32()), ("path", pa.string()), ("documents", pa.int64()), ("tokens", pa.int64())]),

@@ -78,6 +78,11 @@ class PieceEncoder(dict):
         self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Frees the memory of pieces; a worker that outlives its task then holds none."""
+        self.clear()
+        self._words.clear()
+
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for a null or empty one."""
         if not text:
@@ -85,8 +90,7 @@ class PieceEncoder(dict):
         if _SEPARATORS.search(text):
             return self._whole(text)
         if len(self) + len(self._words) > self._memory:
-            self.clear()
-            self._words.clear()
+            self.forget()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
 
