@@ -7,6 +7,8 @@ import re
 from array import array
 from functools import lru_cache
 
+import pyarrow as pa
+
 #: A text is cut before each run of white space. Neither byte-level nor word-level BPE merges
 #: across such a cut, so a piece has the same ids wherever it stands.
 _PIECES = re.compile(r"\s*\S+|\s+")
@@ -82,6 +84,7 @@ class PieceEncoder(dict):
         """Frees the memory of pieces; a worker that outlives its task then holds none."""
         self.clear()
         self._words.clear()
+        pa.default_memory_pool().release_unused()
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text; none for a null or empty one."""
