@@ -22,9 +22,11 @@ from cargolens.llm.tokens import vocabulary_path
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose perplexity under a model of trusted text is within their language's threshold."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    # Packed, so that the model's own columns don't replace any of the table's.
-    packed = docs.select("doc_id", "text", "lang", F.struct("*").alias("document"))
-    return judge_quality(packed, labels).where("keep").select("document.*")
+    # The other columns are packed, so that the model's own don't replace any of them.
+    read = ["doc_id", "text", "lang"]
+    rest = [c for c in docs.columns if c not in read]
+    judged = judge_quality(docs.select(*read, F.struct(*rest).alias("rest")), labels).where("keep")
+    return judged.select(*[c if c in read else f"rest.{c}" for c in docs.columns])
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
