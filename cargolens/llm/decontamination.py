@@ -5,13 +5,15 @@
 2. A randomised decomposition finds the passages' main directions: the image of random mixtures
    S of the benchmark's vectors under A'A, where A is the matrix of all passages. Each task sums
    its passages' share of A'A S; only the sums travel. What all texts have in common lies there,
-   so the latent space is that of the benchmark (of random mixtures, if it is large) without them.
+   so the latent space is that of the benchmark without them. A large benchmark is searched in
+   blocks of 256 parts, each with a space of its own, so an item is found as surely as in a small one.
 3. Overlapping windows of each document are compared with the benchmark by cosine in that space.
 4. A candidate counts if its words and the item's have a long common subsequence: at least 0.8
    of the item, or at least 0.6 and half of the words of its answer, the item's last quarter.
 
-The benchmark is small and is held whole by every task. Items longer than a passage are matched
-part by part; parts under eight words say too little and are left out, as are null texts.
+Every task holds the benchmark whole, so its size is checked first; a larger one is refused and can
+be searched in portions. Items longer than a passage are matched part by part; items under eight
+words say too little and are left out, as are null texts.
 """
 
 from __future__ import annotations
@@ -31,9 +33,10 @@ from cargolens.llm.storage import documents
 
 TERMS = 1 << 12
 PASSAGE = 64
-#: Benchmark directions in the latent space (mixtures, if the benchmark has more parts), and
-#: main directions of the corpus.
+#: Benchmark parts that share a latent space, and main directions of the corpus.
 _SPAN, _IMAGE = 256, 16
+#: The largest benchmark: its characters, and its parts of up to PASSAGE words.
+MOST_CHARACTERS, MOST_PARTS = 8_000_000, 8192
 _ROWS = 256
 _LEAST_WORDS = 8
 SURE, LIKELY = 0.8, 0.6
@@ -125,16 +128,43 @@ class _Part:
 
 
 def _benchmark_parts(benchmark: DataFrame) -> list[_Part]:
-    rows = benchmark.where("text is not null").select("item_id", "text").distinct().toArrow()
+    items = benchmark.where("text is not null").select("item_id", "text").distinct()
+    size = items.agg(F.coalesce(F.sum(F.length("text") + 1), F.lit(0))).first()[0]
+    if size > MOST_CHARACTERS:
+        raise ValueError(f"The benchmark has {size} characters, more than {MOST_CHARACTERS}: search it in portions")
     parts = []
-    if not len(rows):
+    if not size:
         return parts
+    rows = items.toArrow()
     for item_id, words in zip(rows["item_id"].to_pylist(), text_words(rows["text"].combine_chunks())):
         count = max(1, -(-len(words) // PASSAGE))
         parts.extend(_Part(item_id, part) for part in np.array_split(words, count) if len(part) >= _LEAST_WORDS)
+    if len(parts) > MOST_PARTS:
+        raise ValueError(f"The benchmark has {len(parts)} parts, more than {MOST_PARTS}: search it in portions")
     return parts
 
 
+class _Space:
+    """The latent space of some benchmark parts: their span without the corpus' main directions."""
+
+    def __init__(self, parts: list[_Part], items: np.ndarray, common: np.ndarray, idf: np.ndarray) -> None:
+        self.parts = parts
+        latent = np.hstack([common, np.linalg.qr(items.T - common @ (common.T @ items.T))[0]]).astype(np.float32)
+        placed = items @ latent
+        # A passage that very many documents hold is a main direction itself: compare it in the whole space.
+        self.whole = np.linalg.norm(placed[:, _IMAGE:], axis=1) < 0.5 * np.linalg.norm(placed, axis=1)
+        self.placed, self.placed_whole = _unit(placed[:, _IMAGE:]), _unit(placed[self.whole])
+        self.projection = latent * idf[:, None]
+
+    def cosines(self, terms: np.ndarray) -> np.ndarray:
+        """Of each window of two passages with each part."""
+        passages = np.add.reduceat(self.projection[terms], np.arange(0, len(terms), PASSAGE), axis=0)
+        windows = passages[:-1] + passages[1:] if len(passages) > 1 else passages
+        cosines = _unit(windows[:, _IMAGE:]) @ self.placed.T
+        cosines[:, self.whole] = _unit(windows) @ self.placed_whole.T
+        return cosines
+
+
 def benchmark_search(docs: DataFrame, benchmark: DataFrame, least_cosine: float = 0.25):
     """A column function from text to the benchmark items found in it: (item_id, overlap, cosine)."""
     parts = _benchmark_parts(benchmark)
@@ -149,19 +179,13 @@ def benchmark_search(docs: DataFrame, benchmark: DataFrame, least_cosine: float
     items = _unit(items)
     random = np.random.default_rng(11)
     mixtures = (random.standard_normal((_IMAGE, len(parts))) @ items).T.astype(np.float32)
-    span = items.T if len(parts) <= _SPAN else (random.standard_normal((_SPAN, len(parts))) @ items).T
 
     def image(counts: np.ndarray) -> np.ndarray:
         counts = _unit(counts * idf)
         return counts.T @ (counts @ mixtures)
 
     common = np.linalg.qr(_summed(docs, _IMAGE, image))[0]
-    latent = np.hstack([common, np.linalg.qr(span - common @ (common.T @ span))[0]]).astype(np.float32)
-    placed = items @ latent
-    # A passage that very many documents hold is a main direction itself: compare it in the whole space.
-    whole = np.linalg.norm(placed[:, _IMAGE:], axis=1) < 0.5 * np.linalg.norm(placed, axis=1)
-    placed, placed_whole = _unit(placed[:, _IMAGE:]), _unit(placed[whole])
-    projection = latent * idf[:, None]
+    spaces = [_Space(parts[i : i + _SPAN], items[i : i + _SPAN], common, idf) for i in range(0, len(parts), _SPAN)]
 
     @F.arrow_udf(_HITS)
     def search(texts: pa.Array) -> pa.Array:
@@ -171,16 +195,15 @@ def benchmark_search(docs: DataFrame, benchmark: DataFrame, least_cosine: float
             for first in range(0, len(words), PASSAGE * _ROWS):
                 # One block more than is advanced by, so that windows of two blocks overlap.
                 some = words[first : first + PASSAGE * (_ROWS + 1)]
-                blocks = np.add.reduceat(projection[_terms(some)], np.arange(0, len(some), PASSAGE), axis=0)
-                points = blocks[:-1] + blocks[1:] if len(blocks) > 1 else blocks
-                cosines = _unit(points[:, _IMAGE:]) @ placed.T
-                cosines[:, whole] = _unit(points) @ placed_whole.T
-                for row, item in np.argwhere(cosines >= least_cosine).tolist():
-                    part = parts[item]
-                    window = some[row * PASSAGE : (row + 2) * PASSAGE].tolist()
-                    if (share := part.matches(window)) is not None:
-                        hit = (share, float(cosines[row, item]))
-                        best[part.item_id] = max(best.get(part.item_id, hit), hit)
+                terms = _terms(some)
+                for space in spaces:
+                    cosines = space.cosines(terms)
+                    for row, item in np.argwhere(cosines >= least_cosine).tolist():
+                        part = space.parts[item]
+                        window = some[row * PASSAGE : (row + 2) * PASSAGE].tolist()
+                        if (share := part.matches(window)) is not None:
+                            hit = (share, float(cosines[row, item]))
+                            best[part.item_id] = max(best.get(part.item_id, hit), hit)
             found.append([{"item_id": i, "overlap": o, "cosine": c} for i, (o, c) in best.items()])
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("overlap", pa.float64()), ("cosine", pa.float64())]))
         return pa.array(found, kind)

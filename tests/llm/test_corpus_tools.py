@@ -156,6 +156,25 @@ def test_benchmark_passages_are_found(spark, docs, none):
     assert none.where(F.size(decontamination.benchmark_search(none, benchmark)("text")) == 0).count() == 0
 
 
+def test_a_large_benchmark_is_searched_as_surely(spark):
+    # 2,000 short items; a fifth of the words of each is replaced where a document quotes it.
+    items = [(i, words(f"item {i}", 8 + i % 6)) for i in range(2000)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    pick = random.Random(3)
+    quotes = [(i, [w if pick.random() > 0.2 else "other" for w in text.split()]) for i, text in items[::5]]
+    docs = spark.createDataFrame([(i, f"{words(i, 60)} {' '.join(q)} {words(-i, 60)}") for i, q in quotes], "doc_id long, text string")
+    exact = {i for i, quote in quotes if quote.count("other") <= 0.2 * len(quote)}
+    found = docs.select("doc_id", F.explode(decontamination.benchmark_search(docs, benchmark)("text")).alias("hit"))
+    hits = {r.doc_id for r in found.where("doc_id = hit.item_id").collect()}
+    assert len(exact) > 200 and len(hits & exact) >= 0.98 * len(exact)
+
+
+def test_a_benchmark_too_large_for_a_task_is_refused(spark, docs, monkeypatch):
+    monkeypatch.setattr(decontamination, "MOST_CHARACTERS", 100)
+    with pytest.raises(ValueError, match="in portions"):
+        decontamination.benchmark_search(docs, docs.withColumnRenamed("doc_id", "item_id"))
+
+
 def test_strange_text_is_less_likely(spark, docs, none):
     labels = spark.createDataFrame([(i, 1, 0) for i in TEXTS if i != 9], "doc_id long, quality int, toxic int")
     judged = {r.doc_id: r for r in quality_model.judge_quality(docs.drop("keep"), labels).collect()}
