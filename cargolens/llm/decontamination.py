@@ -37,7 +37,7 @@ PASSAGE = 64
 _SPAN, _IMAGE = 256, 16
 #: The largest benchmark: its characters, and its parts of up to PASSAGE words.
 MOST_CHARACTERS, MOST_PARTS = 8_000_000, 8192
-_ROWS = 256
+_ROWS = 64
 _LEAST_WORDS = 8
 SURE, LIKELY = 0.8, 0.6
 

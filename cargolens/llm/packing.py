@@ -24,7 +24,7 @@ from cargolens.llm.utf8 import flat_bytes
 
 _BITS = 10
 _HASHES = 1 << 12
-_CHUNK = 1 << 20
+_CHUNK = 1 << 16
 #: Means of the random directions lie well within this distance of 0 but for tiny texts.
 _SPREAD = 0.25
 
@@ -59,19 +59,21 @@ def hilbert_place(points: np.ndarray, bits: int = _BITS) -> np.ndarray:
 
 @F.arrow_udf(T.LongType())
 def curve_place(texts: pa.Array) -> pa.Array:
-    """Hilbert place of each text; empty and null texts lie at the centre."""
-    directions = np.random.default_rng(7).standard_normal((_HASHES, 3)).astype(np.float32)
+    """Hilbert place of each text; null texts and those under three bytes lie at the centre."""
+    # Whole numbers add up exactly, so a text has the same place whatever stands beside it.
+    directions = np.rint(1024 * np.random.default_rng(7).standard_normal((_HASHES, 3))).astype(np.int64)
     data, offsets = flat_bytes(texts)
-    sums = np.zeros((len(texts), 3))
+    starts, ends = offsets[:-1], np.maximum(offsets[1:] - 2, offsets[:-1])  # of the trigrams within each text
+    sums = np.zeros((len(texts), 3), dtype=np.int64)
     for begin in range(0, len(data), _CHUNK):  # bounds the arrays, however long a text is
-        part = data[begin : begin + _CHUNK].astype(np.uint32)
+        part = data[begin : begin + _CHUNK + 2].astype(np.uint32)
         code = (part[:-2] * 961 + part[1:-1] * 31 + part[2:]) & (_HASHES - 1)
-        totals = np.zeros((len(part) + 1, 3))
-        np.cumsum(directions[code], axis=0, dtype=np.float64, out=totals[1 : len(code) + 1])
-        totals[len(code) + 1 :] = totals[len(code)]
-        inside = np.clip(offsets - begin, 0, len(part))
-        sums += totals[inside[1:]] - totals[inside[:-1]]
-    means = sums / np.maximum(np.diff(offsets), 1)[:, None]
+        totals = np.zeros((len(code) + 1, 3), dtype=np.int64)
+        np.cumsum(directions[code], axis=0, out=totals[1:])
+        first, last = np.searchsorted(ends, begin, side="right"), np.searchsorted(starts, begin + len(code))
+        some = slice(first, max(first, last))
+        sums[some] += totals[np.clip(ends[some] - begin, 0, len(code))] - totals[np.clip(starts[some] - begin, 0, len(code))]
+    means = sums / 1024 / np.maximum(ends - starts, 1)[:, None]
     cells = np.clip((means / _SPREAD + 1) * (1 << (_BITS - 1)), 0, (1 << _BITS) - 1)
     return pa.array(hilbert_place(cells))
 
@@ -113,17 +115,18 @@ def _batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _PIECES)], schema=_PIECES)
 
 
-def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, vocabulary: str, size: int = 2048, end_id: int = 1, remembered: int = 800_000) -> DataFrame:
     """Cuts the documents' tokens into sequences of ``size`` (a power of two).
 
     Returns one row per piece: doc_id, start (tokens of its document before it), length, ids
     (little-endian unsigned 32-bit), doc_tokens, sequence_id and offset in the sequence.
     Every token, the end id of each document included, is in exactly one piece. Null and
     empty texts have just the end id; repeated rows are packed as often as they occur.
+    A worker remembers the ids of about ``remembered`` pieces of text (a fifth of a kilobyte each).
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = piece_encoder(vocabulary)
+        encoder = piece_encoder(vocabulary, remembered)
         sequences = _Sequences(TaskContext.get().partitionId() << 33)
         unfinished: list[tuple] = []
         for batch in batches:

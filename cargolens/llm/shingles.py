@@ -11,7 +11,8 @@ from cargolens.llm.utf8 import flat_bytes
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_CHUNK = 1 << 19
+#: Bytes hashed at once, which bounds the arrays, however long a text is.
+_CHUNK = 1 << 17
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -27,13 +28,16 @@ def _lower_case() -> np.ndarray:
     return table
 
 
+def _is_space(data: np.ndarray) -> np.ndarray:
+    return (data == 32) | ((data >= 9) & (data <= 13))
+
+
 def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and start of each word: bytes between ASCII white space, A-Z in lower case.
 
     A word's hash is a difference of running polynomial sums, brought back to power 0.
     """
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    edges = np.flatnonzero(np.diff(np.concatenate([[True], space, [True]])))
+    edges = np.flatnonzero(np.diff(np.concatenate([[True], _is_space(data), [True]])))
     starts, ends = edges[::2], edges[1::2]
     powers = np.full(len(data) + 1, _BASE)
     powers[0] = 1
@@ -46,12 +50,32 @@ def hashed_words(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mixed((sums[ends] - sums[starts]) * back[starts]), starts
 
 
+def _long_text_words(data: np.ndarray) -> np.ndarray:
+    """The hashed words of one text, a part at a time; parts end at white space."""
+    words, begin = [np.zeros(0, np.uint64)], 0
+    while begin < len(data):
+        end = begin + _CHUNK
+        while end < len(data):
+            gaps = np.flatnonzero(_is_space(data[end : end + _CHUNK]))
+            if len(gaps):
+                end += gaps[0]
+                break
+            end += _CHUNK
+        words.append(hashed_words(data[begin:end])[0])
+        begin = end
+    return np.concatenate(words)
+
+
 def text_words(texts: pa.Array) -> Iterator[np.ndarray]:
     """The hashed words of each text, in order; empty for null."""
     data, offsets = flat_bytes(texts)
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + _CHUNK, side="right")) - 1)
+        if offsets[end] - offsets[row] > _CHUNK:
+            yield _long_text_words(data[offsets[row] : offsets[end]])
+            row = end
+            continue
         # A line break between rows keeps their words apart.
         part = np.insert(data[offsets[row] : offsets[end]], offsets[row + 1 : end] - offsets[row], 10)
         words, starts = hashed_words(part)

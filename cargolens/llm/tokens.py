@@ -98,6 +98,6 @@ class PieceEncoder(dict):
 
 
 @lru_cache(maxsize=2)
-def piece_encoder(path: str) -> PieceEncoder:
+def piece_encoder(path: str, memory: int = 800_000) -> PieceEncoder:
     """One encoder for each vocabulary and Python worker."""
-    return PieceEncoder(path)
+    return PieceEncoder(path, memory)

@@ -5,13 +5,15 @@ import random
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from cargolens.llm import decontamination, language_id, line_dedup, near_duplicates, packing, quality_model
-from cargolens.llm import repeated_strings, token_files, url_filter, vector_search
+from cargolens.llm import repeated_strings, shingles, token_files, url_filter, vector_search
 from cargolens.llm.components import connected_classes
+from cargolens.llm.shingles import hashed_words
 from cargolens.llm.tokens import PieceEncoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -248,6 +250,25 @@ def test_packed_pieces_give_back_every_document(docs, none):
     assert packing.pack(none, path).count() == 0
 
 
+def test_a_text_has_one_place_beside_any_neighbour(monkeypatch):
+    place = packing.curve_place.func
+    texts = [words(i, 30) for i in range(20)] + ["", "ab", None, "é", words("long", 3000)]
+    alone = [place(pa.array([t], pa.string()))[0] for t in texts]
+    assert place(pa.array(texts)).to_pylist() == [p.as_py() for p in alone]
+    monkeypatch.setattr(packing, "_CHUNK", 100)
+    assert place(pa.array(texts)).to_pylist() == [p.as_py() for p in alone]
+    assert len({p.as_py() for p in alone[:20]}) > 10 and alone[20] == alone[21] == alone[22]
+
+
+@pytest.mark.parametrize("chunk", [3, 50, 1 << 17])
+def test_words_of_long_texts_are_hashed_in_parts(monkeypatch, chunk):
+    texts = [words(1, 50), "  ", None, "A" * 200, "a" * 200 + "\n\tb", words(2, 3)]
+    expected = [hashed_words(np.frombuffer((t or "").encode(), np.uint8))[0].tolist() for t in texts]
+    monkeypatch.setattr(shingles, "_CHUNK", chunk)
+    assert [w.tolist() for w in shingles.text_words(pa.array(texts))] == expected
+    assert expected[3][0] == expected[4][0]
+
+
 def test_hilbert_neighbours_touch():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     place = packing.hilbert_place(grid, bits=3)
