@@ -50,7 +50,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The documents' tokens in sequences of at most 2048, alike documents side by side."""
-    return pack(docs, vocabulary_path("byte_bpe_50k.json"))
+    # The executors still hold memory of the stages before, so workers remember fewer pieces.
+    return pack(docs, vocabulary_path("byte_bpe_50k.json"), remembered=200_000)
 
 
 STAGES = [
