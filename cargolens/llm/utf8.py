@@ -7,7 +7,12 @@ import pyarrow as pa
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a text column and the offsets of its rows; null rows are empty."""
+    """All bytes of a text column and the offsets of its rows; null rows are empty.
+
+    What earlier columns took is handed back to the system first: Arrow keeps it otherwise, in
+    every worker, which adds up to hundreds of megabytes in an executor.
+    """
+    pa.default_memory_pool().release_unused()
     if texts.null_count:
         texts = texts.fill_null(b"" if pa.types.is_binary(texts.type) else "")
     _, offsets, data = texts.buffers()
