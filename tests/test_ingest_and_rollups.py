@@ -82,3 +82,11 @@ def test_fallback_skips_empty_steps(spark):
     got = sorted(tuple(r) for r in filters.filter_with_fallback(df, "kayak", "nowhere", "same").collect())
     assert got == [("Kayaks", "Westvale", "Same Day")]
     assert filters.filter_with_fallback(df, "nothing", "nothing", "nothing").count() == 3
+
+
+def test_fallback_filter_moves_no_lines(spark):
+    from cargolens.operators import filters
+
+    made = spark.createDataFrame([("Kayaks", "East", "Air")], "product_category string, region string, shipping_mode string")
+    plan = filters.filter_with_fallback(made, "kayak", "nowhere", "air")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan
