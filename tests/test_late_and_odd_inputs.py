@@ -7,7 +7,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from cargolens.functions.cleaning import parse_timestamp
+from cargolens.functions.cleaning import parse_double, parse_timestamp, parse_whole
 from cargolens.operators import filters
 from cargolens.operators.evaluation import roc_auc
 from cargolens.operators.ingest import clean_order_lines, write_clean_lines
@@ -40,6 +40,26 @@ def test_impossible_times_are_null(spark, text):
     assert one.select(parse_timestamp(F.col("d"))).first()[0] is None
 
 
+@pytest.mark.parametrize(
+    "text, number, whole",
+    [
+        ("3", 3.0, 3), ("+3", 3.0, 3), ("-.5", -0.5, None), ("3.", 3.0, 3), ("3.0", 3.0, 3), ("1e5", 1e5, 100000), ("3.7", 3.7, None),
+        ("0" * 25 + "3", 3.0, 3), (" 3", None, None), ("3\n", None, None), ("1d", None, None), ("0x1p3", None, None), ("-0X1P3", None, None),
+        ("Infinity", None, None), ("-Infinity", None, None), ("NaN", None, None), ("1,299.50", None, None), ("", None, None), (None, None, None),
+        ("9999999999", 9999999999.0, None),
+    ],
+)
+def test_only_plain_notation_is_a_number(spark, text, number, whole):
+    one = spark.createDataFrame([(text,)], "t string")
+    assert tuple(one.select(parse_double(F.col("t")), parse_whole(F.col("t"))).first()) == (number, whole)
+
+
+def test_cleaning_is_compiled_field_by_field(spark):
+    plan = clean_order_lines(feed(spark, [1]).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    typed = [line for line in plan.splitlines() if "Project" in line and "transform(" in line]
+    assert typed and not any("*(" in line.split("Project")[0] for line in typed)
+
+
 def test_date_bounds_do_not_depend_on_the_time_zone(spark):
     rows = [(t, "a", "r", "m", "s", "d") for t in ("2022-12-31 20:00:00", "2023-01-01 00:00:00", "2023-01-02 00:00:00", "2023-01-02 00:00:01")]
     before = spark.conf.get("spark.sql.session.timeZone")
