@@ -72,3 +72,15 @@ def assert_same(spark_df, expected: pd.DataFrame, rel=1e-6):
                 assert math.isclose(u, v, rel_tol=rel, abs_tol=1e-6), (x, y)
             else:
                 assert str(u) == str(v) or u == v, (x, y)
+
+
+def counted(df):
+    """``df`` with a counter of the rows read from it, over all passes."""
+    rows = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), rows
